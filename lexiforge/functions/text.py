@@ -30,6 +30,7 @@ KEYWORD_PATTERN = r"\P{javaWhitespace}+"
 
 BOM = "\ufeff"
 REPLACEMENT = "\ufffd"
+NBSP = "\u00a0"
 
 
 def normalize_line_ends(text: Column) -> Column:

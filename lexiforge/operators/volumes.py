@@ -110,7 +110,9 @@ def _running(col: str, window: Window) -> Column:
     return F.coalesce(F.sum(col).over(window), F.lit(0)).cast("long")
 
 
-def with_positions(pieces: DataFrame, measures: dict[str, str], order: str = "line_no") -> DataFrame:
+def with_positions(
+    pieces: DataFrame, measures: dict[str, str], order: str = "line_no", key: str = "src_path"
+) -> DataFrame:
     """Add ``<name>_before``: the sum of ``measures[name]`` over all earlier pieces of the volume.
 
     ``pieces`` must carry src_path, chunk and ``order`` and be partitioned on
@@ -118,22 +120,22 @@ def with_positions(pieces: DataFrame, measures: dict[str, str], order: str = "li
     only; chunk starting points come from a running sum over the small table
     of chunk totals.
     """
-    in_chunk = Window.partitionBy("src_path", "chunk").orderBy(order).rowsBetween(
+    in_chunk = Window.partitionBy(key, "chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    totals = pieces.groupBy("src_path", "chunk").agg(
+    totals = pieces.groupBy(key, "chunk").agg(
         *[F.sum(m).cast("long").alias(f"{name}_total") for name, m in measures.items()]
     )
-    over_chunks = Window.partitionBy("src_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    over_chunks = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(
-        "src_path",
+        key,
         "chunk",
         *[_running(f"{name}_total", over_chunks).alias(f"{name}_base") for name in measures],
     )
     local = pieces.select(
         "*", *[_running(m, in_chunk).alias(f"{name}_local") for name, m in measures.items()]
     )
-    joined = local.join(bases, ["src_path", "chunk"])
+    joined = local.join(bases, [key, "chunk"])
     return joined.select(
         *[c for c in local.columns if not c.endswith("_local")],
         *[(F.col(f"{name}_base") + F.col(f"{name}_local")).alias(f"{name}_before") for name in measures],
@@ -152,12 +154,16 @@ def volume_pieces(
     ``heads_before`` over the earlier pieces of the volume.
     """
     rows = current_line_rows(volume_lines, deliveries, chunk_lines)
+    return make_pieces(rows, "src_path", ["delivery_id", "loaded_at"])
+
+
+def make_pieces(rows: DataFrame, key: str, extra: list[str]) -> DataFrame:
+    """Pieces with measures and running positions from rows partitioned on (key, chunk)."""
     pieces = rows.select(
-        "src_path",
+        key,
         "chunk",
         "line_no",
-        "delivery_id",
-        "loaded_at",
+        *extra,
         line_piece(F.col("line"), F.col("is_first")).alias("piece"),
     ).select(
         "*",
@@ -167,10 +173,26 @@ def volume_pieces(
         F.size(headwords(F.col("piece"))).cast("long").alias("n_heads"),
     )
     return with_positions(
-        pieces, {"lf": "n_lf", "bytes": "n_bytes", "chars": "n_chars", "heads": "n_heads"}
+        pieces, {"lf": "n_lf", "bytes": "n_bytes", "chars": "n_chars", "heads": "n_heads"}, key=key
     )
 
 
+def delivery_pieces(volume_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Pieces of each delivery's own text (its rows only, built like a volume text), keyed by delivery_id."""
+    rows = (
+        volume_lines.select("delivery_id", "src_path", "line_no", "line")
+        .join(delivery_stats(volume_lines), "delivery_id")
+        .withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
+        .repartition("delivery_id", "chunk")
+        .dropDuplicates(["delivery_id", "chunk", "line_no"])
+        .select(
+            "delivery_id", "chunk", "line_no", "line", "src_path",
+            (F.col("line_no") == F.col("first_line_no")).alias("is_first"),
+        )
+    )
+    return make_pieces(rows, "delivery_id", ["src_path"])
+
+
 def volume_text(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per volume: src_path, text (the whole normalised volume text), n_lines (its LF count).
 

@@ -109,6 +109,11 @@ def volume_prefix_counts(spark: SparkSession, root: str, stem: str = ".", by_vol
     return prefixes.count_prefixes(pieces, "piece", stem, ["src_path"] if by_volume else [])
 
 
+def prefix_counts_by_volume(spark: SparkSession, root: str, stem: str = ".") -> DataFrame:
+    """Occurrences of each prefix in each volume text: src_path, prefix, n."""
+    return volume_prefix_counts(spark, root, stem, by_volume=True)
+
+
 def documents_prefix_counts(spark: SparkSession, root: str, stem: str = ".") -> DataFrame:
     """Prefix counts over a general prose collection: prefix, n, n_docs."""
     docs = read_table(spark, root, "documents")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import keywords as kw
 from ..operators import lexicon as lx
 from ..sources.tables import read_table
-from .corpus import segment_entries
+from .corpus import ENTRIES_CTES, KEYWORD_RUN_RE2, KEYWORDS_CTES, TOKEN_RE2, segment_entries
 
 
 def keyword_items(spark: SparkSession, root: str, list_id: int | None = None) -> list[tuple[int, str]]:
@@ -216,3 +216,103 @@ def approx_definition_length_quantiles(spark: SparkSession, root: str, list_id:
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, with the default keyword list.
+
+
+
+TAGS_CTES = ENTRIES_CTES + "," + KEYWORDS_CTES + r""",
+tags AS (
+  SELECT e.src_path, e.entry_no, e.headword, k.ord, k.keyword
+  FROM entries e JOIN keyword_list k ON contains(e.definition, k.keyword))"""
+
+READ_KEYWORD_LIST_SQL = "WITH " + KEYWORDS_CTES + r"""
+SELECT list_id, ord, keyword FROM keyword_list"""
+
+TAG_KEYWORDS_SQL = "WITH " + TAGS_CTES + r"""
+SELECT src_path, entry_no, headword, ord, keyword FROM tags"""
+
+ENTRY_MARKERS_SQL = "WITH " + ENTRIES_CTES + "," + KEYWORDS_CTES + r"""
+SELECT e.src_path, e.entry_no, e.headword,
+       coalesce(list(k.keyword ORDER BY k.ord) FILTER (WHERE k.keyword IS NOT NULL), []::VARCHAR[]) AS markers,
+       CAST(count(k.keyword) AS BIGINT) AS n_markers
+FROM entries e LEFT JOIN keyword_list k ON contains(e.definition, k.keyword)
+GROUP BY e.src_path, e.entry_no, e.headword"""
+
+UNTAGGED_ENTRIES_SQL = "WITH " + TAGS_CTES + r"""
+SELECT src_path, entry_no, headword, definition FROM entries
+WHERE (src_path, entry_no) NOT IN (SELECT (src_path, entry_no) FROM tags)"""
+
+LEXICON_SQL = "WITH " + TAGS_CTES + r"""
+SELECT DISTINCT headword, keyword FROM tags"""
+
+MARKER_SETS_PER_HEADWORD_SQL = "WITH " + TAGS_CTES + r"""
+SELECT headword, list(keyword ORDER BY o) AS keywords, CAST(count(*) AS BIGINT) AS n_keywords
+FROM (SELECT headword, keyword, min(ord) AS o FROM tags GROUP BY headword, keyword) GROUP BY headword"""
+
+HEADWORD_MARKERS_SQL = "WITH " + ENTRIES_CTES + "," + KEYWORDS_CTES + r"""
+SELECT e.headword, coalesce(string_agg(k.keyword, '' ORDER BY e.src_path, e.entry_no, k.ord), '') AS markers
+FROM entries e LEFT JOIN keyword_list k ON contains(e.definition, k.keyword) GROUP BY e.headword"""
+
+MARKER_FREQUENCY_BY_VOLUME_SQL = "WITH " + TAGS_CTES + r""",
+totals AS (SELECT src_path, count(*) AS total FROM entries GROUP BY src_path)
+SELECT t.src_path, t.keyword, CAST(count(DISTINCT t.entry_no) AS BIGINT) AS n_entries,
+       count(DISTINCT t.entry_no) / any_value(v.total) AS share
+FROM tags t JOIN totals v USING (src_path) GROUP BY t.src_path, t.keyword"""
+
+MARKER_COOCCURRENCE_SQL = "WITH " + TAGS_CTES + r""",
+found AS (SELECT DISTINCT src_path, entry_no, keyword FROM tags)
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, CAST(count(*) AS BIGINT) AS n_entries
+FROM found a JOIN found b ON a.src_path = b.src_path AND a.entry_no = b.entry_no AND a.keyword < b.keyword
+GROUP BY a.keyword, b.keyword"""
+
+ALL_KEYWORDS_CTES = r"""
+all_keywords AS (
+  SELECT list_id, name, CAST(generate_subscripts(k, 1) - 1 AS BIGINT) AS ord, unnest(k) AS keyword
+  FROM (SELECT list_id, name, regexp_extract_all(
+          CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END, '""" + KEYWORD_RUN_RE2 + r"""') AS k
+        FROM keyword_files WHERE body IS NOT NULL))"""
+
+KEYWORD_LIST_AUDIT_SQL = r"""
+SELECT list_id, name,
+       CASE WHEN body IS NULL THEN 'missing' WHEN len(k) = 0 THEN 'empty' ELSE 'ok' END AS status,
+       CAST(coalesce(len(k), 0) AS BIGINT) AS n_keywords,
+       CAST(coalesce(len(list_distinct(k)), 0) AS BIGINT) AS n_distinct,
+       coalesce(starts_with(body, chr(65279)), false) AS has_bom,
+       coalesce(contains(body, chr(13)), false) AS has_cr
+FROM (SELECT list_id, name, body, regexp_extract_all(
+        CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END, '""" + KEYWORD_RUN_RE2 + r"""') AS k
+      FROM keyword_files)"""
+
+KEYWORD_OVERLAP_AUDIT_SQL = "WITH " + ALL_KEYWORDS_CTES + r"""
+SELECT DISTINCT a.list_id, a.name, a.keyword AS outer_keyword, b.keyword AS inner_keyword
+FROM all_keywords a JOIN all_keywords b ON a.list_id = b.list_id
+WHERE a.keyword <> b.keyword AND contains(a.keyword, b.keyword)"""
+
+LEXICON_BY_LIST_SQL = "WITH " + ENTRIES_CTES + "," + ALL_KEYWORDS_CTES + r"""
+SELECT DISTINCT k.list_id, k.name, e.headword, k.keyword
+FROM entries e JOIN all_keywords k ON contains(e.definition, k.keyword)"""
+
+CORPUS_TOKEN_TAGGING_SQL = "WITH " + TAGS_CTES + r""",
+sets AS (
+  SELECT headword, list(keyword ORDER BY o) AS keywords
+  FROM (SELECT headword, keyword, min(ord) AS o FROM tags GROUP BY headword, keyword) GROUP BY headword),
+toks AS (
+  SELECT file_id, CAST(generate_subscripts(t, 1) - 1 AS BIGINT) AS pos, unnest(t) AS token
+  FROM (SELECT file_id, regexp_extract_all(body, '""" + TOKEN_RE2 + r"""') AS t FROM text_files WHERE body IS NOT NULL)),
+cores AS (SELECT *, regexp_extract(token, '(?s)^[^A-Za-z]*(.*?)[^A-Za-z]*$', 1) AS core FROM toks)
+SELECT c.file_id, c.pos, c.token, upper(c.core) AS word, s.keywords
+FROM cores c JOIN sets s ON s.headword = upper(c.core)
+WHERE c.core <> '' AND NOT regexp_matches(regexp_replace(c.core, '[\x00-\x7F]', '', 'g'), '\p{L}')"""
+
+MARKER_SHARE_BY_EDITION_SQL = "WITH " + ENTRIES_CTES + "," + KEYWORDS_CTES + r""",
+eds AS (SELECT src_path, coalesce(nullif(lower(trim(edition)), ''), 'unknown') AS edition FROM current_delivery),
+ee AS (SELECT e.*, d.edition FROM entries e JOIN eds d USING (src_path)),
+totals AS (SELECT edition, count(*) AS total FROM ee GROUP BY edition),
+kws AS (SELECT DISTINCT keyword FROM keyword_list),
+hits AS (
+  SELECT ee.edition, k.keyword, count(DISTINCT (ee.src_path, ee.entry_no)) AS n
+  FROM ee JOIN kws k ON contains(ee.definition, k.keyword) GROUP BY ee.edition, k.keyword)
+SELECT t.edition, k.keyword, CAST(coalesce(h.n, 0) AS BIGINT) AS n_entries, coalesce(h.n, 0) / t.total AS share
+FROM totals t CROSS JOIN kws k LEFT JOIN hits h ON h.edition = t.edition AND h.keyword = k.keyword"""

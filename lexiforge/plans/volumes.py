@@ -14,7 +14,18 @@ from ..functions.text import BOM, NBSP, REPLACEMENT, trim_heading_whitespace
 from ..operators import prefixes, segments, volumes
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from .corpus import _vl, block_raw_pairs, segment_entries, segment_raw, volume_prefix_counts
+from .corpus import (
+    CURRENT_LINES_CTES,
+    ENTRIES_CTES,
+    TOKEN_RE2,
+    VOLUME_PREFIXES_CTES,
+    VOLUME_TEXT_CTES,
+    _vl,
+    block_raw_pairs,
+    segment_entries,
+    segment_raw,
+    volume_prefix_counts,
+)
 
 DAY_MICROS = 86_400_000_000
 
@@ -449,3 +460,193 @@ def ingest_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     )
     return clean, quarantine
 
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+EDITIONS_CTES = r""",
+eds AS (SELECT src_path, delivery_id, coalesce(nullif(lower(trim(edition)), ''), 'unknown') AS edition,
+               lower(trim(lang)) AS lang FROM current_delivery)"""
+
+DELIVERY_ENTRIES_CTES = r"""
+dlines AS (
+  SELECT delivery_id, line_no, first(line) AS line, first(src_path) AS src_path
+  FROM volume_lines GROUP BY delivery_id, line_no),
+dpieces AS (
+  SELECT delivery_id, src_path, line_no, replace(replace(
+      CASE WHEN line_no = min(line_no) OVER (PARTITION BY delivery_id) AND starts_with(coalesce(line, ''), chr(65279))
+           THEN substr(coalesce(line, ''), 2) ELSE coalesce(line, '') END || chr(10),
+      chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS piece
+  FROM dlines),
+dtext AS (SELECT delivery_id, any_value(src_path) AS src_path, string_agg(piece, '' ORDER BY line_no) AS text
+          FROM dpieces GROUP BY delivery_id),
+druns AS (
+  SELECT delivery_id, i, run, regexp_full_match(run, '[A-Z]{2,20}') AS is_head
+  FROM (SELECT delivery_id, unnest(r) AS run, generate_subscripts(r, 1) AS i
+        FROM (SELECT delivery_id, regexp_extract_all(text, '[^ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+') AS r FROM dtext))),
+dheads AS (
+  SELECT delivery_id, run AS headword, row_number() OVER (PARTITION BY delivery_id ORDER BY i) AS entry_no
+  FROM druns WHERE is_head)"""
+
+VOLUME_SUMMARY_SQL = "WITH " + ENTRIES_CTES + EDITIONS_CTES + r""",
+fm AS (
+  SELECT src_path, trim(coalesce(string_agg(run, '' ORDER BY i), ''),
+                        ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS front_matter
+  FROM numbered WHERE entry_no < 0 GROUP BY src_path),
+ent AS (SELECT src_path, count(*) AS n_entries, count(DISTINCT headword) AS n_headwords FROM entries GROUP BY src_path)
+SELECT v.src_path, d.edition, d.lang, d.delivery_id,
+       CAST(length(v.text) - length(replace(v.text, chr(10), '')) AS BIGINT) AS n_lines,
+       CAST(coalesce(e.n_entries, 0) AS BIGINT) AS n_entries, CAST(coalesce(e.n_headwords, 0) AS BIGINT) AS n_headwords,
+       coalesce(f.front_matter, '') AS front_matter
+FROM volume_text v JOIN eds d USING (src_path) LEFT JOIN ent e USING (src_path) LEFT JOIN fm f USING (src_path)"""
+
+EDITION_COVERAGE_SQL = "WITH " + ENTRIES_CTES + EDITIONS_CTES + r"""
+SELECT d.edition, CAST(count(DISTINCT d.src_path) AS BIGINT) AS n_volumes, CAST(count(e.entry_no) AS BIGINT) AS n_entries,
+       CAST(count(DISTINCT e.headword) AS BIGINT) AS n_headwords
+FROM eds d LEFT JOIN entries e USING (src_path) GROUP BY d.edition"""
+
+EDITION_HEADWORD_DIFF_SQL = "WITH " + ENTRIES_CTES + EDITIONS_CTES + r""",
+ee AS (SELECT e.headword, d.edition FROM entries e JOIN eds d USING (src_path))
+SELECT headword, CAST(count(*) AS BIGINT) AS n_entries_a FROM ee
+WHERE edition = 'revised' AND headword NOT IN (SELECT headword FROM ee WHERE edition = 'first')
+GROUP BY headword"""
+
+ENTRIES_PER_DELIVERY_SQL = "WITH " + CURRENT_LINES_CTES + "," + DELIVERY_ENTRIES_CTES + r"""
+SELECT t.delivery_id, t.src_path, CAST(length(t.text) - length(replace(t.text, chr(10), '')) AS BIGINT) AS n_lines,
+       CAST((SELECT count(*) FROM dheads h WHERE h.delivery_id = t.delivery_id) AS BIGINT) AS n_entries,
+       CAST((SELECT count(DISTINCT headword) FROM dheads h WHERE h.delivery_id = t.delivery_id) AS BIGINT) AS n_headwords,
+       t.delivery_id IN (SELECT delivery_id FROM current_delivery) AS is_current
+FROM dtext t"""
+
+REDELIVERY_LEXICON_DIFF_SQL = "WITH " + DELIVERY_ENTRIES_CTES + r""",
+seq AS (
+  SELECT d.src_path, d.delivery_id,
+         lag(d.delivery_id) OVER (PARTITION BY d.src_path ORDER BY d.loaded_at, d.delivery_id) AS previous_id
+  FROM deliveries d WHERE d.delivery_id IN (SELECT delivery_id FROM volume_lines)),
+hw AS (SELECT DISTINCT delivery_id, headword FROM dheads)
+SELECT s.src_path, s.delivery_id, s.previous_id, a.headword, 'added' AS change
+FROM seq s JOIN hw a ON a.delivery_id = s.delivery_id
+WHERE s.previous_id IS NOT NULL AND (s.previous_id, a.headword) NOT IN (SELECT (delivery_id, headword) FROM hw)
+UNION ALL
+SELECT s.src_path, s.delivery_id, s.previous_id, b.headword, 'removed' AS change
+FROM seq s JOIN hw b ON b.delivery_id = s.previous_id
+WHERE s.previous_id IS NOT NULL AND (s.delivery_id, b.headword) NOT IN (SELECT (delivery_id, headword) FROM hw)"""
+
+DELIVERY_COMPLETENESS_CHECK_SQL = r"""
+WITH per AS (
+  SELECT v.delivery_id, count(DISTINCT v.line_no) AS received, max(v.line_no) AS max_line_no, count(*) AS n_rows,
+         count(*) FILTER (WHERE epoch_us(v.loaded_at) - epoch_us(d.loaded_at) > 86400000000) AS late
+  FROM volume_lines v JOIN deliveries d USING (delivery_id) GROUP BY v.delivery_id)
+SELECT d.delivery_id, d.src_path, CAST(coalesce(p.received, 0) AS BIGINT) AS received, p.max_line_no,
+       CAST(CASE WHEN coalesce(p.received, 0) = 0 THEN 0 ELSE p.max_line_no + 1 - p.received END AS BIGINT) AS missing,
+       CAST(coalesce(p.n_rows, 0) - coalesce(p.received, 0) AS BIGINT) AS repeated,
+       CAST(coalesce(p.late, 0) AS BIGINT) AS late, d.declared_lines,
+       CASE WHEN coalesce(p.received, 0) = 0 THEN 'empty'
+            WHEN p.max_line_no + 1 - p.received > 0 THEN 'gap'
+            WHEN d.declared_lines IS NULL THEN 'undeclared'
+            WHEN d.declared_lines <> p.received THEN 'mismatch'
+            ELSE 'complete' END AS status
+FROM deliveries d LEFT JOIN per p USING (delivery_id)"""
+
+ENCODING_AUDIT_SQL = r"""
+WITH rows AS (
+  SELECT delivery_id, line_no, first(line) AS line, first(src_path) AS src_path FROM volume_lines GROUP BY delivery_id, line_no)
+SELECT r.delivery_id, any_value(r.src_path) AS src_path, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE r.line IS NULL) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE suffix(r.line, chr(13))) AS BIGINT) AS n_trailing_cr,
+       CAST(count(*) FILTER (WHERE contains(substr(r.line, 1, length(r.line) - 1), chr(13))) AS BIGINT) AS n_inner_cr,
+       CAST(count(*) FILTER (WHERE contains(r.line, chr(65279))) AS BIGINT) AS n_bom,
+       CAST(count(*) FILTER (WHERE contains(r.line, chr(65533))) AS BIGINT) AS n_replacement,
+       CAST(count(*) FILTER (WHERE contains(r.line, chr(11)) OR contains(r.line, chr(12))) AS BIGINT) AS n_control,
+       CAST(count(*) FILTER (WHERE contains(r.line, chr(160))) AS BIGINT) AS n_nbsp,
+       CAST(count(*) FILTER (WHERE regexp_matches(r.line, '[^\x00-\x7F]')) AS BIGINT) AS n_non_ascii,
+       CAST(coalesce(max(length(r.line)), 0) AS BIGINT) AS max_line_chars,
+       any_value(d.line_ending) AS declared_ending
+FROM rows r LEFT JOIN deliveries d USING (delivery_id) GROUP BY r.delivery_id"""
+
+LONG_LINE_REPORT_SQL = "WITH " + VOLUME_TEXT_CTES + r"""
+SELECT src_path, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE strlen(line) > 4096) AS BIGINT) AS n_over,
+       CAST(max(strlen(line)) AS BIGINT) AS max_line_bytes,
+       CAST(arg_min(line_no, (-strlen(line), line_no)) AS BIGINT) AS longest_line_no
+FROM volume_line_rows GROUP BY src_path"""
+
+LINE_LENGTH_HISTOGRAM_SQL = "WITH " + VOLUME_TEXT_CTES + r""",
+b AS (SELECT strlen(line) AS n, CASE WHEN strlen(line) = 0 THEN 0
+             ELSE CAST(1 AS BIGINT) << (length(bin(strlen(line))) - 1) END AS lo FROM volume_line_rows)
+SELECT CAST(lo AS BIGINT) AS bucket_lo, CAST(CASE WHEN lo = 0 THEN 0 ELSE 2 * lo - 1 END AS BIGINT) AS bucket_hi,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(n) AS BIGINT) AS bytes
+FROM b GROUP BY lo"""
+
+HEADWORD_INITIAL_INDEX_SQL = "WITH " + ENTRIES_CTES + r"""
+SELECT substr(headword, 1, 1) AS initial, CAST(count(DISTINCT headword) AS BIGINT) AS n_headwords,
+       CAST(count(*) AS BIGINT) AS n_entries, CAST(count(DISTINCT src_path) AS BIGINT) AS n_volumes
+FROM entries GROUP BY 1"""
+
+HEADWORD_ENTRY_COUNTS_SQL = "WITH " + ENTRIES_CTES + r"""
+SELECT headword, CAST(count(*) AS BIGINT) AS n_entries, CAST(count(DISTINCT src_path) AS BIGINT) AS n_volumes,
+       CAST(count(*) FILTER (WHERE definition = '') AS BIGINT) AS n_empty,
+       CAST(sum(length(definition)) AS BIGINT) AS def_chars, CAST(max(length(definition)) AS BIGINT) AS max_def_chars
+FROM entries GROUP BY headword"""
+
+HOMOGRAPH_HEADWORDS_SQL = "WITH " + ENTRIES_CTES + r"""
+SELECT src_path, headword, CAST(count(*) AS BIGINT) AS n_entries, min(entry_no) AS first_entry_no,
+       max(entry_no) AS last_entry_no
+FROM entries GROUP BY src_path, headword HAVING count(*) >= 2"""
+
+DUPLICATE_DEFINITIONS_SQL = "WITH " + ENTRIES_CTES + r"""
+SELECT definition, CAST(count(*) AS BIGINT) AS n_entries, CAST(count(DISTINCT headword) AS BIGINT) AS n_headwords,
+       CAST(count(DISTINCT src_path) AS BIGINT) AS n_volumes
+FROM entries WHERE definition <> '' GROUP BY definition HAVING count(*) >= 2"""
+
+TEXT_FILE_DUPLICATES_SQL = r"""
+SELECT min(file_id) AS keep_id, list(file_id ORDER BY file_id) AS file_ids, CAST(count(*) AS BIGINT) AS n_files,
+       CAST(count(DISTINCT src_path) AS BIGINT) AS n_paths, CAST(any_value(length(body)) AS BIGINT) AS body_chars
+FROM text_files WHERE body IS NOT NULL GROUP BY body HAVING count(*) >= 2"""
+
+HEADING_REJECTS_SQL = "WITH " + VOLUME_TEXT_CTES + r""",
+w AS (SELECT src_path, unnest(regexp_extract_all(text, '[^ \t\n\x0B\f\r]+')) AS token FROM volume_text),
+c AS (SELECT * FROM w WHERE regexp_matches(token, '[A-Z]') AND NOT regexp_matches(token, '\p{Ll}')
+      AND NOT regexp_full_match(token, '[A-Z]{2,20}'))
+SELECT token,
+       CASE WHEN regexp_full_match(token, '[A-Z]{21,}') THEN 'too_long'
+            WHEN length(regexp_replace(token, '[^A-Z]', '', 'g')) = 1
+                 AND NOT regexp_matches(regexp_replace(token, '[A-Z]', '', 'g'), '\p{L}') THEN 'single'
+            WHEN regexp_matches(regexp_replace(token, '[A-Z]', '', 'g'), '\p{L}') THEN 'non_ascii'
+            ELSE 'punctuation' END AS reason,
+       CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT src_path) AS BIGINT) AS n_volumes
+FROM c GROUP BY token"""
+
+PREFIX_VOLUME_FREQUENCY_SQL = "WITH " + VOLUME_PREFIXES_CTES + r"""
+SELECT prefix, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT src_path) AS BIGINT) AS n_volumes,
+       count(DISTINCT src_path) / (SELECT count(*) FROM volume_text) AS share
+FROM volume_prefixes GROUP BY prefix"""
+
+TOP_PREFIXES_SQL = "WITH " + VOLUME_PREFIXES_CTES + r"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, prefix) AS BIGINT) AS rank, prefix, n
+FROM (SELECT prefix, CAST(count(*) AS BIGINT) AS n FROM volume_prefixes GROUP BY prefix)
+ORDER BY n DESC, prefix LIMIT 20"""
+
+PREFIX_FIRST_SEEN_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT rid, loaded_at, src_path, line_no, substr(token, 1, instr(token, '.') - 1) AS prefix
+  FROM (SELECT row_number() OVER () AS rid, loaded_at, src_path, line_no,
+               unnest(regexp_extract_all(line, '""" + TOKEN_RE2 + r"""')) AS token
+        FROM volume_lines WHERE line IS NOT NULL)
+  WHERE instr(token, '.') > 1)
+SELECT prefix, min(loaded_at) AS first_loaded_at, arg_min(src_path, (loaded_at, src_path, line_no)) AS first_src_path,
+       arg_min(line_no, (loaded_at, src_path, line_no)) AS first_line_no, CAST(count(*) AS BIGINT) AS n_rows
+FROM p GROUP BY prefix"""
+
+DAILY_PREFIX_COUNTS_SQL = r"""
+WITH rows AS (
+  SELECT delivery_id, line_no, first(line) AS line, first(loaded_at) AS loaded_at
+  FROM volume_lines WHERE line IS NOT NULL GROUP BY delivery_id, line_no)
+SELECT DATE '1970-01-01' + CAST(epoch_us(loaded_at) // 86400000000 AS INTEGER) AS day,
+       substr(token, 1, instr(token, '.') - 1) AS prefix, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT loaded_at, unnest(regexp_extract_all(line, '""" + TOKEN_RE2 + r"""')) AS token FROM rows)
+WHERE instr(token, '.') > 1 GROUP BY 1, 2"""
+
+VOLUME_INGEST_SQL = r"""
+SELECT delivery_id, first(src_path) AS src_path, line_no, first(line) AS line, first(loaded_at) AS loaded_at
+FROM volume_lines WHERE line IS NOT NULL AND delivery_id IN (SELECT delivery_id FROM deliveries)
+GROUP BY delivery_id, line_no"""

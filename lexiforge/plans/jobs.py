@@ -138,3 +138,31 @@ def write_pairs_text(spark: SparkSession, root: str, out_dir: str | None = None,
     counts = corpus.prefix_counts(spark, root, stem)
     write_kv_text(counts, out_dir, F.col("prefix"), F.col("n"))
     return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("record"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+SORT_BY_KEY_SQL = "WITH " + corpus.ENTRIES_CTES + r"""
+SELECT CAST(row_number() OVER (ORDER BY headword, src_path, entry_no) - 1 AS BIGINT) AS pos, headword, src_path, entry_no
+FROM entries"""
+
+PICKS_CTES = r"""
+picks AS (
+  SELECT p.list_id, regexp_replace(trim(p.prefix), '\.$', '') AS prefix, lower(trim(p.action)) AS action,
+         p.picked_at, p.pick_id
+  FROM prefix_picks p JOIN keyword_files k ON k.list_id = p.list_id AND k.name = 'pos-markers-ordered'),
+decided AS (
+  SELECT prefix, arg_max(action, (picked_at, pick_id)) AS action FROM picks GROUP BY prefix)"""
+
+CURATE_MARKERS_SQL = "WITH " + PICKS_CTES + r""",
+counts AS (""" + corpus.PREFIX_COUNTS_SQL + r""")
+SELECT CAST(row_number() OVER (ORDER BY c.n, c.prefix) - 1 AS BIGINT) AS ord, c.prefix || '.' AS keyword, c.n
+FROM counts c JOIN decided d ON d.prefix = c.prefix AND d.action = 'keep'"""
+
+MARKER_CURATION_JOB_SQL = "WITH " + PICKS_CTES + r""",
+counts AS (""" + corpus.VOLUME_PREFIX_COUNTS_SQL + r""")
+SELECT CAST(row_number() OVER (ORDER BY c.n, c.prefix) - 1 AS BIGINT) AS ord, c.prefix || '.' AS keyword, c.n
+FROM counts c JOIN decided d ON d.prefix = c.prefix AND d.action = 'keep'"""
+
+WRITE_PAIRS_TEXT_SQL = r"""
+SELECT prefix || chr(9) || CAST(n AS VARCHAR) AS record FROM (""" + corpus.PREFIX_COUNTS_SQL + ")"

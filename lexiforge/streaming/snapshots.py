@@ -1,0 +1,106 @@
+"""Keyed tables on plain Parquet that are updated by replacing whole keys.
+
+A snapshot table is split into hash buckets of its key.  Commit ``v`` writes
+only the buckets it changes, into ``data/v=<v>/bucket=<b>``, and then a small
+manifest ``manifests/v=<v>`` naming, for every bucket, the commit that holds
+its current rows.  A commit is visible once its manifest is complete; a
+commit replayed after a stop recomputes from the manifest before it and
+rewrites its own, unreferenced folders, so replays give the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions whose manifest finished writing."""
+    fs, p = _fs(spark, f"{root}/manifests")
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+class SnapshotTable:
+    """A Parquet table whose rows are replaced a key at a time, in versioned commits."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str, n_buckets: int = 64):
+        self.spark, self.root, self.schema, self.n_buckets = spark, root.rstrip("/"), schema, n_buckets
+        self.keys = [key] if isinstance(key, str) else list(key)
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def versions(self) -> list[int]:
+        return committed_versions(self.spark, self.root)
+
+    def latest(self, before: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else None
+
+    def _manifest(self, version: int | None) -> dict[int, int]:
+        if version is None:
+            return {}
+        rows = self.spark.read.parquet(f"{self.root}/manifests/v={version}").collect()
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the table as of ``version`` (default: the latest commit), optionally of some buckets only."""
+        version = self.latest() if version is None else version
+        manifest = self._manifest(version)
+        paths = [f"{self.root}/data/v={v}/bucket={b}" for b, v in sorted(manifest.items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, version: int, changed_keys: DataFrame, rebuild) -> None:
+        """Replace the rows of ``changed_keys`` (the key columns) with ``rebuild(old_rows_of_their_buckets)``.
+
+        ``rebuild`` receives the previous rows of every bucket touched and
+        returns the complete new rows of those buckets.
+        """
+        base = self.latest(before=version)
+        manifest = self._manifest(base)
+        touched = sorted(
+            int(r[0]) for r in changed_keys.select(self.bucket_of()).distinct().collect()
+        )
+        old = self.read(base, touched) if manifest else self.spark.createDataFrame([], self.schema)
+        new = rebuild(old).select(*[f.name for f in self.spark.createDataFrame([], self.schema).schema.fields])
+        out = f"{self.root}/data/v={version}"
+        (
+            new.withColumn("bucket", self.bucket_of())
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(out)
+        )
+        for b in touched:
+            manifest[b] = version
+        # Buckets emptied by this commit still point at this commit's (missing) folder; drop them.
+        written = set(_written_buckets(self.spark, out))
+        for b in touched:
+            if b not in written:
+                manifest.pop(b, None)
+        rows = [(b, v) for b, v in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/manifests/v={version}"
+        )
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p) if st.getPath().getName().startswith("bucket=")]

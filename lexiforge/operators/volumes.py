@@ -59,7 +59,13 @@ def current_deliveries(volume_lines: DataFrame, deliveries: DataFrame) -> DataFr
 
 
 def chunk_of(line_no: Column, chunk_lines: int) -> Column:
-    return F.floor(line_no / F.lit(chunk_lines)).cast("long")
+    """``line_no div chunk_lines``, typed non-null (line numbers never are).
+
+    A non-null chunk keeps the optimizer from adding a not-null filter on one
+    use of the shuffled lines and not on another, so every use of the lines
+    within one job shares a single exchange instead of rescanning them.
+    """
+    return F.coalesce(F.floor(line_no / F.lit(chunk_lines)).cast("long"), F.lit(0).cast("long"))
 
 
 def current_line_rows(

@@ -28,18 +28,29 @@ def write_kv_text(df: DataFrame, path: str, key: Column, value: Column, order: l
     out.write.mode("errorifexists").text(path)
 
 
+def read_kv_text(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Read back ``key TAB value`` records whose keys and values hold no TAB or LF."""
+    parts = F.split(F.col("value"), "\t", 2)
+    return spark.read.text(path).select(parts.getItem(0).alias(key), parts.getItem(1).alias(value))
+
+
 def prefix_count_job(spark: SparkSession, root: str, out_dir: str | None = None, stem: str = ".") -> DataFrame:
     """Count the prefixes of the volume texts and write ``prefix TAB n`` sorted by prefix bytes."""
     out_dir = out_dir or fresh_dir(spark, "prefix_count_job")
     counts = corpus.volume_prefix_counts(spark, root, stem)
     write_kv_text(counts, out_dir, F.col("prefix"), F.col("n"), [F.col("prefix")])
-    return counts
+    # Prefixes are whitespace-free tokens, so the written records read back exactly.
+    written = read_kv_text(spark, out_dir, "prefix", "n")
+    return written.select("prefix", F.col("n").cast("long"))
 
 
 def definition_pairs_job(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 100) -> DataFrame:
     """Cut ``n``-line blocks into raw pairs and write ``raw_key TAB raw_value`` sorted by key bytes."""
     out_dir = out_dir or fresh_dir(spark, "definition_pairs_job")
-    pairs = corpus.block_raw_pairs(spark, root, n)
+    # Values span lines, so the pairs are kept once as a table and both outputs come from it.
+    table = fresh_dir(spark, "definition_pairs")
+    corpus.block_raw_pairs(spark, root, n).write.parquet(table)
+    pairs = spark.read.parquet(table)
     write_kv_text(pairs, out_dir, F.col("raw_key"), F.col("raw_value"), [F.col("raw_key"), F.col("raw_value")])
     return pairs
 
@@ -49,7 +60,8 @@ def headword_markers_job(spark: SparkSession, root: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "headword_markers_job")
     hm = headword_markers(spark, root, list_id)
     write_kv_text(hm, out_dir, F.col("headword"), F.col("markers"), [F.col("headword")])
-    return hm
+    # Headwords are capitals and markers are whitespace-free keywords: the records read back exactly.
+    return read_kv_text(spark, out_dir, "headword", "markers")
 
 
 def lexicon_build_job(spark: SparkSession, root: str, out_dir: str | None = None, list_id: int | None = None) -> DataFrame:

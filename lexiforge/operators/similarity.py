@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved_table
+
 # Words: maximal runs of characters other than space, TAB, LF, VT, FF and CR.
 WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
 
@@ -73,7 +75,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    pre = prefix_elements(sets, threshold)
+    pre = saved_table(prefix_elements(sets, threshold), "set-prefixes")
     a = pre.select(F.col("key").alias("key_a"), F.col("n").alias("n_a"), "elem")
     b = pre.select(F.col("key").alias("key_b"), F.col("n").alias("n_b"), "elem")
     t = F.lit(threshold)
@@ -109,14 +111,18 @@ def near_duplicate_rows(
 
     ``rows`` has ``group_col`` (string), ``id_col`` (long) and ``elems_col``
     (sorted distinct strings without LF, non-empty).  Rows with equal sets
-    share one content key; the similarity join runs over distinct sets, and
+    share one content key; the keyed rows are saved once (``saved_table``)
+    because five branches read them.  The similarity join runs over distinct sets, and
     its set pairs, plus every set paired with itself at Jaccard 1, are then
     expanded to the rows holding them.  Each pair is written once, with
     (group, id) of side a before side b in byte then number order.  The
     expansion is output-bound: every row pair it forms is a result row.
     """
-    keyed = rows.select(
-        F.col(group_col).alias("g"), F.col(id_col).alias("i"), set_key(F.col(elems_col)).alias("key"), F.col(elems_col).alias("elems")
+    keyed = saved_table(
+        rows.select(
+            F.col(group_col).alias("g"), F.col(id_col).alias("i"), set_key(F.col(elems_col)).alias("key"), F.col(elems_col).alias("elems")
+        ),
+        "keyed-sets",
     )
     members = keyed.select("key", "g", "i")
     sets = keyed.groupBy("key").agg(F.first("elems").alias("elems"))

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from ..operators import classify
 from ..operators import lexicon as lx
+from ..operators.keywords import matched_keywords
+from ..session import saved_table
 from .corpus import segment_entries
 from .lexicon import keyword_items
 
@@ -35,7 +37,8 @@ WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
 
 
 def _spelling_data(spark: SparkSession, root: str, list_id: int | None) -> tuple[DataFrame, DataFrame]:
-    entries = segment_entries(spark, root).where(F.col("headword").isNotNull())
+    # Entries feed the labels, the headword list and later the predictions: cut them once.
+    entries = saved_table(segment_entries(spark, root).where(F.col("headword").isNotNull()), "entries")
     sets = lx.marker_sets(entries, keyword_items(spark, root, list_id))
     heads = entries.select("headword").distinct()
     labelled = heads.join(sets.select("headword", classify.core_label(F.col("keywords")).alias("label")), "headword", "left")
@@ -69,10 +72,13 @@ def marker_from_spelling_evaluation(spark: SparkSession, root: str, list_id: int
 
 def _definition_data(spark: SparkSession, root: str, list_id: int | None) -> tuple[DataFrame, DataFrame]:
     items = keyword_items(spark, root, list_id)
-    em = lx.entry_markers(segment_entries(spark, root), items)
-    entries = segment_entries(spark, root).select("src_path", "entry_no", "definition")
-    both = em.join(entries, ["src_path", "entry_no"])
-    rows = both.select(
+    # Training rows and the rows to label both come from the entries: cut them once.
+    entries = saved_table(segment_entries(spark, root), "entries")
+    marked = entries.select(
+        "src_path", "entry_no", "headword", "definition",
+        F.transform(matched_keywords(F.col("definition"), items), lambda x: x["keyword"]).alias("markers"),
+    ).withColumn("n_markers", F.size("markers"))
+    rows = marked.select(
         F.concat_ws("\u0000", "src_path", F.col("entry_no").cast("string")).alias("key"),
         "src_path",
         "entry_no",

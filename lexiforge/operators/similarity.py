@@ -127,7 +127,9 @@ def near_duplicate_rows(
     members = keyed.select("key", "g", "i")
     sets = keyed.groupBy("key").agg(F.first("elems").alias("elems"))
     distinct_pairs = similar_set_pairs(sets, threshold).select("key_a", "key_b", "jaccard")
-    same = sets.select(F.col("key").alias("key_a"), F.col("key").alias("key_b"), F.lit(1.0).alias("jaccard"))
+    # Only a set held by rows of two or more groups gives pairs with itself; singletons never enter the expansion.
+    shared = keyed.groupBy("key").agg(F.min("g").alias("g_min"), F.max("g").alias("g_max")).where(F.col("g_min") != F.col("g_max"))
+    same = shared.select(F.col("key").alias("key_a"), F.col("key").alias("key_b"), F.lit(1.0).alias("jaccard"))
     set_pairs = distinct_pairs.unionByName(same)
     ma = members.select(F.col("key").alias("key_a"), F.col("g").alias("g1"), F.col("i").alias("i1"))
     mb = members.select(F.col("key").alias("key_b"), F.col("g").alias("g2"), F.col("i").alias("i2"))

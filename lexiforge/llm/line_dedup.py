@@ -126,6 +126,8 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents:
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents)
     )
+    # As a table of its own it leaves the join free to split the rows of a line that very many documents hold.
+    confirmed = saved_table(confirmed, "confirmed-lines")
     lost = found.join(confirmed, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 

@@ -6,6 +6,7 @@ the neighbouring pairs with the lowest rank is joined.  A segment tree over the
 byte positions holds the rank of the pair that begins at each live token, so
 the next pair stands at its root and a merge updates three positions in
 logarithmic time.  A single match of a million bytes therefore stays cheap.
+Short matches are merged many at a time, each in its own row of one array.
 
 Ids are binary: little-endian unsigned 32-bit integers, one after another.
 """
@@ -31,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 KNOWN_WORDS = 300_000
 NO_PAIR = 1 << 62
+# Longer matches are merged one by one and not remembered.
+ROW_BYTES = 64
+ROWS_AT_ONCE = 4096
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
@@ -91,33 +95,108 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """The rank of two joined tokens, for whole arrays of pairs of ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        get, pairs = ranks.get, {}
+        self.width = max(ranks.values()) + 1
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = get(token[:k]), get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left * self.width + right] = rank
+        keys = np.array(list(pairs), np.int64)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.array(list(pairs.values()), np.int64)[order], 0)
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Rank and position in one number, as in the tree; NO_PAIR for tokens that do not join."""
+        wanted = left * self.width + right
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.ranks[at] << 32 | position, NO_PAIR)
+
+
+def merge_rows(words: list[bytes], size: int, single: np.ndarray, pairs: PairRanks) -> list[bytes]:
+    """The packed ids of words of at most ``size`` bytes (a power of two), by one segment tree a row, all merged in step."""
+    n = np.array([len(w) for w in words], np.int64)
+    token = single[np.frombuffer(b"".join([w.ljust(size, b"\0") for w in words]), np.uint8)].reshape(-1, size)
+    place = np.arange(size)
+    live = place < n[:, None]
+    tree = np.full((len(words), 2 * size), NO_PAIR, np.int64)
+    tree[:, size:-1] = np.where(live[:, 1:], pairs.leaves(token[:, :-1], token[:, 1:], place[:-1]), NO_PAIR)
+    level = size // 2
+    while level:
+        tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+        level //= 2
+    # One more column than bytes, for the end of the longest words.
+    after = np.tile(np.arange(1, size + 2), len(words))
+    before = np.tile(np.arange(-1, size), len(words))
+    token = np.concatenate([token, np.zeros((len(words), 1), np.int64)], 1).ravel()
+    live, tree = live.ravel(), tree.ravel()
+    row = np.flatnonzero(tree[1 :: 2 * size] != NO_PAIR)
+    while len(row):
+        own, root = row * (size + 1), row * 2 * size
+        lowest = tree[root + 1]
+        i = lowest & 0xFFFFFFFF
+        j = after[own + i]
+        k = after[own + j]
+        token[own + i] = joined = lowest >> 32
+        live[row * size + j] = False
+        after[own + i] = k
+        before[own + k] = i
+        p = before[own + i]
+        right = np.where(k < n[row], pairs.leaves(joined, token[own + k], i), NO_PAIR)
+        left = pairs.leaves(token[own + np.maximum(p, 0)], joined, p)
+        tree[root + size + j] = NO_PAIR
+        tree[root + size + i] = right
+        tree[root + size + np.where(p < 0, i, p)] = np.where(p < 0, right, left)
+        node = size + np.stack([i, j, np.where(p < 0, i, p)])
+        for _ in range(size.bit_length() - 1):
+            node >>= 1
+            tree[root + node] = np.minimum(tree[root + 2 * node], tree[root + 2 * node + 1])
+        row = row[tree[root + 1] != NO_PAIR]
+    live = live.reshape(-1, size)
+    ids = token.reshape(-1, size + 1)[:, :size][live].astype("<u4").tobytes()
+    ends = (4 * np.cumsum(live.sum(1))).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes and decodes with one rank file, remembering the ids of words it has met."""
 
     def __init__(self, content: str, pattern: str = SPLIT_PATTERN):
         self.ranks = parse_ranks(content)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.pairs = PairRanks(self.ranks)
         self.split = regex.compile(pattern.replace(r"[^\s", rf"[^{WHITE_SPACE}").replace(r"\S", rf"[^{WHITE_SPACE}]").replace(r"\s", f"[{WHITE_SPACE}]")).findall
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = self.split(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [self.split(t) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        out = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                ids = array("I", merge_word(w.encode(), self.ranks)).tobytes()
-                if len(w) < 64:
-                    known[w] = ids
-            out.append(ids)
-        return b"".join(out)
+        new: dict[int, list[str]] = {}
+        for w in {w for ws in words for w in ws if w not in known}:
+            coded = w.encode()
+            if coded in self.ranks:
+                known[w] = self.ranks[coded].to_bytes(4, "little")
+            else:
+                new.setdefault(max(8, 1 << (len(coded) - 1).bit_length()), []).append(w)
+        long: dict[str, bytes] = {}
+        for size, some in new.items():
+            if size <= ROW_BYTES:
+                for k in range(0, len(some), ROWS_AT_ONCE):
+                    part = some[k : k + ROWS_AT_ONCE]
+                    known.update(zip(part, merge_rows([w.encode() for w in part], size, self.single, self.pairs)))
+            else:
+                long.update((w, array("I", merge_word(w.encode(), self.ranks)).tobytes()) for w in some)
+        if long:
+            return [b"".join([known[w] if w in known else long[w] for w in ws]) for ws in words]
+        return [b"".join([known[w] for w in ws]) for ws in words]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -140,7 +219,7 @@ def encode(text: str | Column, rank_file: str) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(content)
-        return pa.array([codec.encode(t) for piece in pieces(texts) for t in as_strings(piece)], pa.binary())
+        return pa.array([ids for piece in pieces(texts) for ids in codec.encode(as_strings(piece))], pa.binary())
 
     return arrow_udf(run, "binary")(text)
 

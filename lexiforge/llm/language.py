@@ -166,7 +166,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keys: list[str], t
     )
     scored = scored.select(*keys, "host", F.zip_with("by_text", "by_markup", lambda a, b: a + b).alias("evidence"))
     scored = saved_table(scored.withColumn("likely", F.array_position("evidence", F.array_max("evidence")) - 1), "language-evidence")
-    fused = scored.join(place_priors(scored, n), "host", "left").select(
+    # As a table of its own it leaves the join free to split the rows of a very common host.
+    priors = saved_table(place_priors(scored, n), "language-priors")
+    fused = scored.join(priors, "host", "left").select(
         *keys, posterior(F.zip_with("evidence", F.coalesce("prior", F.array(*[F.lit(1.0 / n)] * n)), lambda e, p: e + F.log(p))).alias("posterior")
     )
     best = F.array_max("posterior")

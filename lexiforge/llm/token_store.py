@@ -16,7 +16,10 @@ A look-up of given keys reads the index and the payload of their shards only.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,15 +28,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .batches import as_strings, pieces
 from .perfect_hash import PerfectHash, mix
 
 END_ID = 1
 SHARD_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 # White space for str.split() that the tokenizer itself takes for signs.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Latin letters that are one character in every normal form, and ASCII signs but the apostrophe, which can begin a token.
+PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level tokenizers write bytes that are no visible Latin-1 sign as the characters from U+0100 on.
+HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+BYTE_SIGNS = {b: 256 + k for k, b in enumerate(HIDDEN)}
 SHARD = (
     "part int, place long, first long, last long, n_documents long, n_ids long, id_bytes int, ids binary, "
     "rows binary, words binary, prints binary, offsets binary, lengths binary, keys binary, no_key binary"
@@ -41,32 +50,46 @@ SHARD = (
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose result for a text is that of its words between white space, one by one.
+    """Encodes texts with a lower-casing byte-level tokenizer that drops white space and never joins across it.
 
-    That holds for tokenizers that drop white space and never join across it.
-    Each new word goes through the tokenizer once; texts with special tokens or
-    rare separators go through it whole.
+    Words between white space are encoded one by one, each new one once.  Words
+    of plain letters, in lower case already and without the signs after them,
+    go straight to the tokenizer's merges; all others through all of its steps.
+    Texts with special tokens or rare separators are encoded whole.
     """
 
     def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(content)
+        self.merges = Tokenizer.from_str(json.dumps(json.loads(content) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list(SEPARATORS)
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def packed(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("H" if self.id_bytes == 2 else "I", x.ids).tobytes() for x in found]
 
-    def packed(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, f"<u{self.id_bytes}").tobytes() for x in found]
+    def learn(self, words: set[str]) -> None:
+        """Adds the ids of new words to the known ones."""
+        if len(self.known) + len(self.stems) > KNOWN_WORDS:
+            self.known.clear()
+            self.stems.clear()
+        plain = {w: (w.lower(), "") for w in words if w.isascii() and w.isalpha()}
+        plain |= {w: (m[1].lower(), m[2]) for w in words - plain.keys() if (m := PLAIN_WORD.fullmatch(w))}
+        rest = list({x for x in (words - plain.keys()) | {signs for _, signs in plain.values()} if x not in self.known})
+        self.known.update(zip(rest, self.packed(rest)))
+        stems = list({stem for stem, _ in plain.values() if stem not in self.stems})
+        self.stems.update(zip(stems, self.packed([s if s.isascii() else s.encode().decode("latin-1").translate(BYTE_SIGNS) for s in stems], self.merges)))
+        self.known.update((w, self.stems[stem] + self.known[signs]) for w, (stem, signs) in plain.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [None if any(s in t for s in self.special) else t.split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({w for ws in words if ws for w in ws if w not in self.known})
-        self.known.update(zip(new, self.packed(new)))
+        new = {w for ws in words if ws for w in ws if w not in self.known}
+        if len(self.known) + len(self.stems) > KNOWN_WORDS:
+            new = {w for ws in words if ws for w in ws}
+        self.learn(new)
         return [self.packed([t])[0] if ws is None else b"".join([self.known[w] for w in ws]) for t, ws in zip(texts, words)]
 
 

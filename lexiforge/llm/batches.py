@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
@@ -20,6 +20,8 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
     for start, stop in zip(edges, edges[1:]):
         if stop > start:
             yield texts.slice(start, stop - start)
+    # Workers live on between jobs; without this they would keep the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -30,7 +30,7 @@ from .batches import as_strings, pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; Python's own \s also takes the separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 NO_PAIR = 1 << 62
 # Longer matches are merged one by one and not remembered.
 ROW_BYTES = 64

@@ -25,9 +25,9 @@ from .batches import as_bytes, free_name, pieces
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-BITS_PER_DOCUMENT = 64
+BITS_PER_DOCUMENT = 32
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28
-PROBES = 4
+PROBES = 2
 SEGMENT = 1 << 16
 FILTER = pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
 

@@ -24,7 +24,7 @@ SHARD_VECTORS = 8192
 QUERY_BLOCK = 2048
 LINKS = 16
 BUILD_WIDTH = 64
-SEARCH_WIDTH = 160
+SEARCH_WIDTH = 96
 LAYER_SHARE = 16
 ROWS_AT_ONCE = 256
 EXPANDED_AT_ONCE = 4
@@ -90,7 +90,7 @@ class Graph:
         links[nodes, : kept.shape[1]] = kept
 
     def _spread_out(self, rows: np.ndarray, candidates: np.ndarray, most: int) -> np.ndarray:
-        """For each row up to ``most`` candidates, nearest first, each nearer to the row than to any chosen before it."""
+        """For each row up to ``most`` candidates: first those nearer to the row than to any chosen before them, then the nearest."""
         near = np.einsum("rd,rcd->rc", self.vectors[rows], self.vectors[candidates])
         near[(candidates < 0) | (candidates == rows[:, None])] = -np.inf
         order = np.argsort(-near, axis=1)[:, : 3 * LINKS]
@@ -102,7 +102,7 @@ class Graph:
             rival = np.where(taken[:, :k], between[:, k, :k], -np.inf).max(1, initial=-np.inf)
             taken[:, k] = (near[:, k] > rival) & (taken.sum(1) < most)
         first = np.argsort(~taken, axis=1, kind="stable")[:, :most]
-        return np.where(np.take_along_axis(taken, first, 1), np.take_along_axis(candidates, first, 1), -1)
+        return np.where(np.take_along_axis(near, first, 1) > -np.inf, np.take_along_axis(candidates, first, 1), -1)
 
     def _walk(self, queries: np.ndarray, start: np.ndarray, links: np.ndarray, width: int) -> np.ndarray:
         """Best-first search of one layer for many queries in step: the best ``width`` rows met, nearest first, then -1."""

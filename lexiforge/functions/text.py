@@ -24,7 +24,7 @@ WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
 # A headword: 2 to 20 capitals A-Z bounded by heading whitespace or the text edge.
 HEADWORD_PATTERN = r"(?<![^ \t\n\x0B\f\r])[A-Z]{2,20}(?![^ \t\n\x0B\f\r])"
 # A whole token that is a headword.
-HEADWORD_TOKEN_PATTERN = r"^[A-Z]{2,20}$"
+HEADWORD_TOKEN_PATTERN = r"\A[A-Z]{2,20}\z"
 # Keyword files split at Java whitespace.
 KEYWORD_PATTERN = r"\P{javaWhitespace}+"
 

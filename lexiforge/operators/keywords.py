@@ -4,22 +4,22 @@ A keyword file is split at Java whitespace after one leading U+FEFF is
 removed; order and repeats are kept.  A missing file (null body) is an error:
 an empty keyword list would make an empty lexicon look like success.
 
-Matching is a literal, case-sensitive substring test.  Keyword lists are short
-side files, so the list is read once, its size checked, and handed to every
-task as a literal array: each definition is tested in a plain projection with
-no join and no shuffle.  A list above ``MAX_INLINE_KEYWORDS`` is matched with
-an equi-join on the definition's substrings of each keyword length instead.
+Matching is a literal, case-sensitive substring test.  A keyword list is one
+cell of the side-file table, so it fits in memory whatever its length: it is
+read once and handed to every task as one constant array, and each definition
+is tested in a plain projection with no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import BOM, KEYWORD_PATTERN, strip_leading_bom
 
 DEFAULT_LIST_NAME = "pos-markers-ordered"
-MAX_INLINE_KEYWORDS = 10_000
 
 
 class MissingKeywordFile(RuntimeError):
@@ -59,57 +59,31 @@ def read_keyword_list(keyword_files: DataFrame, list_id: int | None = None, name
 
 
 def load_keywords(keyword_files: DataFrame, list_id: int | None = None, name: str = DEFAULT_LIST_NAME) -> list[tuple[int, str]]:
-    """The (ord, keyword) items of one list, read once on the driver after a size check.
+    """The (ord, keyword) items of one list, read once on the driver.
 
-    Raises ``MissingKeywordFile`` when the file is missing, and ``ValueError``
-    when the list is too long to hand to every task.
+    Raises ``MissingKeywordFile`` when the file is missing.
     """
     chosen = select_list(keyword_files, list_id, name).select(
         F.col("body").isNull().alias("missing"),
-        F.size(keywords_of(F.col("body"))).alias("n"),
-        F.octet_length("body").alias("bytes"),
     )
     stats = chosen.collect()
     if not stats:
         raise MissingKeywordFile(f"no keyword list {list_id if list_id is not None else name!r}")
     if stats[0]["missing"]:
         raise MissingKeywordFile(f"keyword file missing for list {list_id if list_id is not None else name!r}")
-    if stats[0]["n"] > MAX_INLINE_KEYWORDS:
-        raise ValueError(f"keyword list has {stats[0]['n']} keywords; use the join matcher")
     rows = read_keyword_list(keyword_files, list_id, name).orderBy("ord").collect()
     return [(int(r["ord"]), r["keyword"]) for r in rows]
 
 
 def matched_keywords(definition: Column, items: list[tuple[int, str]]) -> Column:
     """Array of struct(ord, keyword) of the list items the definition contains, in list order."""
-    if not items:
-        return F.array().cast("array<struct<ord:bigint,keyword:string>>")
-    arr = F.array(*[F.struct(F.lit(o).cast("long").alias("ord"), F.lit(k).alias("keyword")) for o, k in items])
-    return F.filter(arr, lambda x: F.instr(definition, x["keyword"]) > 0)
-
+    rows = constant_rows([{"ord": o, "keyword": k} for o, k in items], "ord long, keyword string")
+    return F.filter(rows, lambda x: F.instr(definition, x["keyword"]) > 0)
 
-def tag_by_join(entries: DataFrame, keywords: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact matching for long keyword lists: equi-join of definition substrings with keywords.
 
-    Each definition contributes its distinct substrings of every keyword
-    length; a keyword matches when it equals one of them.
-    """
-    lengths = [r[0] for r in keywords.select(F.char_length("keyword")).distinct().collect() if r[0] > 0]
-    if not lengths:
-        return entries.select(*keys, F.lit(None).cast("long").alias("ord"), F.lit(None).cast("string").alias("keyword")).limit(0)
-    parts = []
-    for n in lengths:
-        parts.append(
-            F.when(
-                F.char_length("definition") >= n,
-                F.transform(
-                    F.sequence(F.lit(1), F.char_length("definition") - n + 1),
-                    lambda i, n=n: F.substring(F.col("definition"), i, F.lit(n)),
-                ),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    subs = entries.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*parts)))).alias("keyword"))
-    return subs.join(keywords.select("ord", "keyword"), "keyword").select(*keys, "ord", "keyword")
+def constant_rows(rows: list[dict], schema: str) -> Column:
+    """An array of structs as one constant, which keeps the plan small however many rows there are."""
+    return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), f"array<struct<{schema.replace(' ', ':')}>>".replace(",:", ","))
 
 
 def keyword_contains_pairs(keywords: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ordering, volumes
 from ..operators.keywords import select_list
-from ..session import fresh_dir
+from ..session import fresh_dir, saved_table
 from ..sources.tables import read_table
 from . import corpus
 from .lexicon import headword_markers, lexicon
@@ -37,11 +37,9 @@ def read_kv_text(spark: SparkSession, path: str, key: str, value: str) -> DataFr
 def prefix_count_job(spark: SparkSession, root: str, out_dir: str | None = None, stem: str = ".") -> DataFrame:
     """Count the prefixes of the volume texts and write ``prefix TAB n`` sorted by prefix bytes."""
     out_dir = out_dir or fresh_dir(spark, "prefix_count_job")
-    counts = corpus.volume_prefix_counts(spark, root, stem)
+    counts = saved_table(corpus.volume_prefix_counts(spark, root, stem), "prefix_counts")
     write_kv_text(counts, out_dir, F.col("prefix"), F.col("n"), [F.col("prefix")])
-    # Prefixes are whitespace-free tokens, so the written records read back exactly.
-    written = read_kv_text(spark, out_dir, "prefix", "n")
-    return written.select("prefix", F.col("n").cast("long"))
+    return counts.select("prefix", "n")
 
 
 def definition_pairs_job(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 100) -> DataFrame:
@@ -99,7 +97,7 @@ def normalized_picks(picks: DataFrame) -> DataFrame:
     """Editors' decisions with prefix and action normalised; the latest per list and prefix decides."""
     p = picks.select(
         "list_id",
-        F.regexp_replace(F.trim("prefix"), r"\.$", "").alias("prefix"),
+        F.regexp_replace(F.trim("prefix"), r"\.\z", "").alias("prefix"),
         F.lower(F.trim("action")).alias("action"),
         "picked_at",
         "pick_id",
@@ -138,7 +136,7 @@ def curate_markers(spark: SparkSession, root: str, list_id: int | None = None) -
 def marker_curation_job(spark: SparkSession, root: str, out_dir: str | None = None, list_id: int | None = None) -> DataFrame:
     """Curate markers from the volume prefix counts and write them as a keyword file, one per line."""
     out_dir = out_dir or fresh_dir(spark, "marker_curation_job")
-    markers = curate(corpus.volume_prefix_counts(spark, root, "."), _list_picks(spark, root, list_id))
+    markers = saved_table(curate(corpus.volume_prefix_counts(spark, root, "."), _list_picks(spark, root, list_id)), "curated_markers")
     # The curated list has at most one row per editor decision: one small file.
     markers.orderBy("ord").select("keyword").coalesce(1).write.mode("errorifexists").text(out_dir)
     return markers
@@ -147,9 +145,10 @@ def marker_curation_job(spark: SparkSession, root: str, out_dir: str | None = No
 def write_pairs_text(spark: SparkSession, root: str, out_dir: str | None = None, stem: str = ".") -> DataFrame:
     """Write the text-file prefix counts as ``prefix TAB n`` records and return the records as read back."""
     out_dir = out_dir or fresh_dir(spark, "write_pairs_text")
-    counts = corpus.prefix_counts(spark, root, stem)
+    # Records come from the saved counts: a text reader would take a leading U+FEFF for a byte-order mark.
+    counts = saved_table(corpus.prefix_counts(spark, root, stem), "prefix_counts")
     write_kv_text(counts, out_dir, F.col("prefix"), F.col("n"))
-    return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("record"))
+    return counts.select(F.concat("prefix", F.lit("\t"), F.col("n").cast("string")).alias("record"))
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from ..sources.tables import read_table
 from .corpus import ENTRIES_CTES, KEYWORD_RUN_RE2, KEYWORDS_CTES, TOKEN_RE2, segment_entries
 
 
+log = logging.getLogger(__name__)
+
+
 def keyword_items(spark: SparkSession, root: str, list_id: int | None = None) -> list[tuple[int, str]]:
     return kw.load_keywords(read_table(spark, root, "keyword_files"), list_id)
 
@@ -122,22 +127,16 @@ def keyword_overlap_audit(spark: SparkSession, root: str) -> DataFrame:
 def lexicon_by_list(spark: SparkSession, root: str) -> DataFrame:
     """The lexicon for every keyword list with a file: list_id, name, headword, keyword.
 
-    Lists whose file is missing are skipped (see ``missing_keyword_lists``).
+    Lists whose file is missing are skipped and reported in the log.
     Every list is matched in the same pass over the entries.
     """
     files = read_table(spark, root, "keyword_files")
     rows = kw.keyword_rows(files)
-    n = rows.count()
-    if n > kw.MAX_INLINE_KEYWORDS:
-        raise ValueError("keyword lists too long to match inline")
-    items = [(int(r["list_id"]), r["name"], r["keyword"]) for r in rows.select("list_id", "name", "keyword").distinct().collect()]
+    items = [r.asDict() for r in rows.select("list_id", "name", "keyword").distinct().collect()]
+    for missing in missing_keyword_lists(spark, root).collect():
+        log.warning("keyword list %s (%s) is skipped: its file is missing", missing["list_id"], missing["name"])
     entries = segment_entries(spark, root)
-    if not items:
-        return entries.select(
-            F.lit(None).cast("long").alias("list_id"), F.lit(None).cast("string").alias("name"), "headword",
-            F.lit(None).cast("string").alias("keyword"),
-        ).limit(0)
-    arr = F.array(*[F.struct(F.lit(i).cast("long").alias("list_id"), F.lit(nm).alias("name"), F.lit(k).alias("keyword")) for i, nm, k in items])
+    arr = kw.constant_rows(items, "list_id long, name string, keyword string")
     hits = entries.select("headword", F.explode(F.filter(arr, lambda x: F.instr(F.col("definition"), x["keyword"]) > 0)).alias("m"))
     return hits.select("m.list_id", "m.name", "headword", "m.keyword").distinct()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import BOM, NBSP, REPLACEMENT, trim_heading_whitespace
 from ..operators import prefixes, segments, volumes
-from ..session import fresh_dir
+from ..session import fresh_dir, saved_table
 from ..sources.tables import read_table
 from .corpus import (
     CURRENT_LINES_CTES,
@@ -153,7 +153,7 @@ def redelivery_lexicon_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_completeness_check(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivery: received lines, gaps, repeats, late rows and a status."""
+    """Per delivery: received lines, gaps, repeats, late rows and a status, written as a report table."""
     vl, dl = _vl(spark, root)
     reg = dl.select("delivery_id", F.col("loaded_at").alias("registered_at"))
     per_line = (
@@ -183,7 +183,7 @@ def delivery_completeness_check(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("declared_lines") != received, "mismatch")
         .otherwise("complete")
     )
-    return out.select(
+    report = out.select(
         "delivery_id",
         "src_path",
         received.alias("received"),
@@ -194,6 +194,7 @@ def delivery_completeness_check(spark: SparkSession, root: str) -> DataFrame:
         F.col("declared_lines").cast("long"),
         status.alias("status"),
     )
+    return saved_table(report, "delivery_completeness")
 
 
 def encoding_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -336,10 +337,10 @@ def heading_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Capitalised tokens that are not headwords, with the reason, occurrences and volumes."""
     pieces = volumes.volume_pieces(*_vl(spark, root))
     toks = pieces.select("src_path", F.explode(F.regexp_extract_all("piece", F.lit(CAPITAL_TOKEN_PATTERN), 0)).alias("token"))
-    cand = toks.where(~F.col("token").rlike(r"\p{Ll}") & ~F.col("token").rlike(r"^[A-Z]{2,20}$"))
+    cand = toks.where(~F.col("token").rlike(r"\p{Ll}") & ~F.col("token").rlike(r"\A[A-Z]{2,20}\z"))
     reason = (
-        F.when(F.col("token").rlike(r"^[A-Z]{21,}$"), "too_long")
-        .when(F.col("token").rlike(r"^[^A-Z\p{L}]*[A-Z][^A-Z\p{L}]*$"), "single")
+        F.when(F.col("token").rlike(r"\A[A-Z]{21,}\z"), "too_long")
+        .when(F.col("token").rlike(r"\A[^A-Z\p{L}]*[A-Z][^A-Z\p{L}]*\z"), "single")
         .when(F.col("token").rlike(r"[\p{L}&&[^A-Z]]"), "non_ascii")
         .otherwise("punctuation")
     )

@@ -18,7 +18,7 @@ from ..operators import prefixes
 from ..plans.corpus import TOKEN_RE2
 from ..plans.lexicon import TAGS_CTES, keyword_items
 from ..plans.volumes import DAY_MICROS, utc_day
-from ..session import fresh_dir
+from ..session import fresh_dir, saved_table
 from ..sources.tables import read_table
 from . import merges
 from .snapshots import SnapshotTable, _fs
@@ -106,7 +106,7 @@ def stream_daily_landing(
     _use_rocksdb(spark)
     table_dir, ckpt = _dirs(spark, "stream_daily_landing", out_dir)
     table = SnapshotTable(spark, table_dir, ["day", "delivery_id"], "day date, delivery_id bigint, n_rows bigint, n_heading_lines bigint")
-    heading = trim_heading_whitespace(F.col("line")).rlike(r"^[A-Z]{2,20}$")
+    heading = trim_heading_whitespace(F.col("line")).rlike(r"\A[A-Z]{2,20}\z")
     rows = (
         _registered_stream(spark, root, source, files_per_batch)
         .withWatermark("registered_at", "30 days")
@@ -188,33 +188,45 @@ def stream_lexicon(
     return lexicon.read()
 
 
-def delivery_groups(volume_lines: DataFrame, deliveries: DataFrame, group_size: int) -> DataFrame:
-    """Landed deliveries in (loaded_at, delivery_id) order, numbered in groups of ``group_size``."""
-    landed = deliveries.join(volume_lines.select("delivery_id").distinct(), "delivery_id")
+def outstanding_groups(volume_lines: DataFrame, deliveries: DataFrame, applied: DataFrame, group_size: int) -> DataFrame:
+    """Deliveries with more landed rows than were applied, in registration order, in groups of ``group_size``."""
+    landed = volume_lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))
+    before = applied.groupBy("delivery_id").agg(F.max("n").alias("n_before"))
+    due = landed.join(before, "delivery_id", "left").where(F.col("n") > F.coalesce("n_before", F.lit(0)))
     order = Window.orderBy("loaded_at", "delivery_id")
-    return landed.select("delivery_id", F.floor((F.row_number().over(order) - 1) / group_size).cast("int").alias("group"))
+    return due.join(deliveries.select("delivery_id", "loaded_at"), "delivery_id").select(
+        "delivery_id", "n", F.floor((F.row_number().over(order) - 1) / group_size).cast("int").alias("group")
+    )
 
 
 def apply_deliveries(
     spark: SparkSession, root: str, out_dir: str, group_size: int, with_lexicon: bool,
     list_id: int | None = None, stop_after: int | None = None,
 ) -> None:
-    """Apply deliveries group by group in registration order; resume after the last group committed."""
+    """Apply whatever has landed since the last run, group by group in registration order.
+
+    The table ``applied`` keeps how many rows of each delivery were applied,
+    so new deliveries, late rows of old ones and groups that a stop left out
+    are all found by the next run.  Applying a delivery twice changes nothing.
+    """
     vl, dl = read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries")
     current, support, lexicon = merges.current_table(spark, out_dir), merges.support_table(spark, out_dir), merges.lexicon_table(spark, out_dir)
     items = keyword_items(spark, root, list_id) if with_lexicon else []
-    groups = delivery_groups(vl, dl, group_size)
-    n_groups = groups.agg(F.max("group")).first()[0]
+    log = f"{out_dir}/applied"
+    spark.createDataFrame([], "delivery_id bigint, n bigint").write.mode("append").parquet(log)
+    groups = saved_table(outstanding_groups(vl, dl, spark.read.parquet(log), group_size), "outstanding")
     done = (lexicon if with_lexicon else current).latest()
-    start = 0 if done is None else done + 1
-    for g in range(start, (n_groups if n_groups is not None else -1) + 1):
+    version = 0 if done is None else done + 1
+    last = groups.agg(F.max("group")).first()[0]
+    for g in range(0 if last is None else last + 1):
         if stop_after is not None and g > stop_after:
             return
-        ids = groups.where(F.col("group") == g).select("delivery_id")
+        ids = groups.where(F.col("group") == g).select("delivery_id", "n")
         rows = merges.registered_rows(vl.join(ids, "delivery_id", "left_semi"), dl)
-        changed = merges.apply_current(current, g, rows)
+        changed = merges.apply_current(current, version + g, rows)
         if with_lexicon:
-            merges.apply_lexicon(support, lexicon, current, g, changed, items)
+            merges.apply_lexicon(support, lexicon, current, version + g, changed, items)
+        ids.write.mode("append").parquet(log)
 
 
 def current_volume_merge(spark: SparkSession, root: str, out_dir: str | None = None, group_size: int = 64) -> DataFrame:

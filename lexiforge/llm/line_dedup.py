@@ -161,5 +161,6 @@ def with_unique_lines(docs: DataFrame, name: str, min_length: int = MIN_LENGTH,
         return remaining_text(texts, lines, min_length)
 
     joined = docs.join(lost, docs["doc_id"].eqNullSafe(lost[key]), "left")
-    left = arrow_udf(run, "struct<text:string,n_lines:bigint,n_dropped:bigint>")("text", lines)
+    # Called nondeterministic so that a filter on the result does not make Spark compute it twice.
+    left = arrow_udf(run, "struct<text:string,n_lines:bigint,n_dropped:bigint>").asNondeterministic()("text", lines)
     return joined.withColumn(name, left).drop(key, lines)

@@ -12,13 +12,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables and streaming checkpoints below it so
     that lost executors never lose state.  The setting must name a folder that
-    every executor can reach; it is read from the session, never invented here.
+    every executor can reach.  A session without it gets a folder in the
+    warehouse, which executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return root.rstrip("/")
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The core parts of speech, in the order that decides an item's single label.
-CORE_LABELS = ["n.", "v.", "a.", "adv."]
+# Every text with adv. also holds v., so adv. comes first.
+CORE_LABELS = ["adv.", "v.", "a.", "n."]
 HASH_FEATURES = 1 << 18
 # Letter features are few (affixes and trigrams of 26 letters), so spelling models use a smaller space.
 SPELLING_FEATURES = 1 << 14

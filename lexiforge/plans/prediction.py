@@ -10,7 +10,7 @@ on a repeatable held-out fifth before it labels the rest:
   the list, from the words of the definition; multinomial naive Bayes, which
   trains in one aggregation pass however many entries there are.
 
-A label is the first of n., v., a., adv. that the item's keywords hold.  The
+A label is the first of adv., v., a., n. that the item's keywords hold.  The
 held-out accuracy and the accuracy of always predicting the most frequent
 training label are logged, and returned by the ``*_evaluation`` jobs.
 """

@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ SHARD_BYTES = 4 << 20
 KNOWN_WORDS = 600_000
 # White space for str.split() that the tokenizer itself takes for signs.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-# Latin letters that are one character in every normal form, and ASCII signs but the apostrophe, which can begin a token.
-PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+# Plain characters are white space, visible ASCII and the Latin letters that are one character in every normal form.
+ODD_CHARACTER = re.compile(r"[^\s!-~\xc0-\xd6\xd8-\xf6\xf8-\xff]")
+PLAIN_WORD = re.compile(r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+# A letter before an ASCII sign, where every token ends.  An apostrophe can begin a token with letters, so it is none.
+LETTER_AND_SIGN = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([!-&(-/:-@\[-`{-~])"
+ENCODED_BYTES = 4 << 20
 # Byte-level tokenizers write bytes that are no visible Latin-1 sign as the characters from U+0100 on.
 HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
 BYTE_SIGNS = {b: 256 + k for k, b in enumerate(HIDDEN)}
@@ -52,10 +57,10 @@ SHARD = (
 class WordEncoder:
     """Encodes texts with a lower-casing byte-level tokenizer that drops white space and never joins across it.
 
-    Words between white space are encoded one by one, each new one once.  Words
-    of plain letters, in lower case already and without the signs after them,
-    go straight to the tokenizer's merges; all others through all of its steps.
-    Texts with special tokens or rare separators are encoded whole.
+    Signs are set off from the letters before them, and each different word of
+    a call is looked up once.  New words of plain letters go straight to the
+    tokenizer's merges; all others through all of its steps.  Texts with
+    special tokens or rare separators are encoded whole.
     """
 
     def __init__(self, content: str):
@@ -65,32 +70,33 @@ class WordEncoder:
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list(SEPARATORS)
         self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
 
-    def packed(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    def packed(self, texts: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("H" if self.id_bytes == 2 else "I", x.ids).tobytes() for x in found]
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Adds the ids of new words to the known ones."""
-        if len(self.known) + len(self.stems) > KNOWN_WORDS:
-            self.known.clear()
-            self.stems.clear()
-        plain = {w: (w.lower(), "") for w in words if w.isascii() and w.isalpha()}
-        plain |= {w: (m[1].lower(), m[2]) for w in words - plain.keys() if (m := PLAIN_WORD.fullmatch(w))}
-        rest = list({x for x in (words - plain.keys()) | {signs for _, signs in plain.values()} if x not in self.known})
-        self.known.update(zip(rest, self.packed(rest)))
-        stems = list({stem for stem, _ in plain.values() if stem not in self.stems})
-        self.stems.update(zip(stems, self.packed([s if s.isascii() else s.encode().decode("latin-1").translate(BYTE_SIGNS) for s in stems], self.merges)))
-        self.known.update((w, self.stems[stem] + self.known[signs]) for w, (stem, signs) in plain.items())
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
+        lower = [w.lower() for w in plain]
+        signs = [w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_SIGNS) for w in lower]
+        self.known.update(zip(plain, self.packed(signs, self.merges)))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, self.packed(rest, self.tokenizer)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if any(s in t for s in self.special) else t.split() for t in texts]
-        new = {w for ws in words if ws for w in ws if w not in self.known}
-        if len(self.known) + len(self.stems) > KNOWN_WORDS:
-            new = {w for ws in words if ws for w in ws}
-        self.learn(new)
-        return [self.packed([t])[0] if ws is None else b"".join([self.known[w] for w in ws]) for t, ws in zip(texts, words)]
+        whole = {i: self.packed([t], self.tokenizer)[0] for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        cut = ["" if i in whole else t if ODD_CHARACTER.search(t) else t.lower() for i, t in enumerate(texts)]
+        words = pc.utf8_split_whitespace(pc.replace_substring_regex(pa.array(cut, pa.large_string()), LETTER_AND_SIGN, r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.learn([w for w in different if w not in self.known])
+        ids = pa.array([self.known[w] for w in different], pa.large_binary()).take(coded.indices)
+        edges = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(words.offsets)].tolist() if len(ids) else [0] * (len(texts) + 1)
+        payload = memoryview(ids.buffers()[2] or b"")
+        return [whole[i] if i in whole else bytes(payload[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
 @lru_cache(maxsize=1)
@@ -143,7 +149,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         keys, payloads, size, place = [], [], 0, 0
         for batch in batches:
             at = 0
-            for piece in pieces(batch.column(1)):
+            for piece in pieces(batch.column(1), ENCODED_BYTES):
                 keys += batch.column(0).slice(at, len(piece)).to_pylist()
                 new = [ids + end for ids in encoder.encode(as_strings(piece))]
                 payloads += new

@@ -11,6 +11,8 @@ Three notions of whitespace are in use, each fixed by the jobs' rules:
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,6 +74,16 @@ def trim_heading_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(HEADING_WHITESPACE))
 
 
+def word_of(token: Column) -> Column:
+    """The word in a token: from its first to its last ASCII letter, in ASCII capitals.
+
+    Null where the token has no such letter, or a letter outside ASCII between them.
+    """
+    core = F.regexp_replace(token, r"\A[^A-Za-z]++|(?<=[A-Za-z])[^A-Za-z]++\z", "")
+    word = F.translate(core, ascii_lowercase, ascii_uppercase)
+    return F.when((core != "") & ~core.rlike(r"[\p{L}&&[^A-Za-z]]"), word)
+
+
 def is_headword(text: Column) -> Column:
     return text.rlike(HEADWORD_TOKEN_PATTERN)
 

@@ -53,3 +53,21 @@ def file_tokens(text_files: DataFrame) -> DataFrame:
     return text_files.select("file_id", F.posexplode(tokens(F.col("body"))).alias("pos", "token")).select(
         "file_id", F.col("pos").cast("long"), "token"
     )
+
+
+def file_texts(files: DataFrame) -> DataFrame:
+    """The latest readable text of every path: src_path and text, with LF line ends and without a leading U+FEFF.
+
+    Of several fetches of a path, the one fetched last counts, then the greatest file_id.
+    """
+    latest = files.where(F.col("body").isNotNull()).groupBy("src_path").agg(F.max(F.struct("fetched_at", "file_id")).alias("d"))
+    chosen = files.join(latest.select(F.col("d.file_id").alias("file_id")), "file_id", "left_semi")
+    return chosen.select("src_path", normalize_line_ends(strip_leading_bom(F.col("body"))).alias("text"))
+
+
+def file_blocks(files: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Runs of ``n`` lines of each body, every line followed by LF: keys, block_no, text."""
+    lines = files.select(*keys, body_lines(F.col("body")).alias("lines")).where(F.size("lines") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(n))
+    blocks = F.transform(starts, lambda i: F.concat(F.array_join(F.slice("lines", i, F.lit(n)), "\n"), F.lit("\n")))
+    return lines.select(*keys, F.posexplode(blocks).alias("block_no", "text")).withColumn("block_no", F.col("block_no").cast("long"))

@@ -77,8 +77,12 @@ def load_keywords(keyword_files: DataFrame, list_id: int | None = None, name: st
 
 def matched_keywords(definition: Column, items: list[tuple[int, str]]) -> Column:
     """Array of struct(ord, keyword) of the list items the definition contains, in list order."""
-    rows = constant_rows([{"ord": o, "keyword": k} for o, k in items], "ord long, keyword string")
-    return F.filter(rows, lambda x: F.instr(definition, x["keyword"]) > 0)
+    return F.filter(constant_items(items), lambda x: F.instr(definition, x["keyword"]) > 0)
+
+
+def constant_items(items: list[tuple[int, str]]) -> Column:
+    """A keyword list as one constant array of struct(ord, keyword)."""
+    return constant_rows([{"ord": o, "keyword": k} for o, k in items], "ord long, keyword string")
 
 
 def constant_rows(rows: list[dict], schema: str) -> Column:

@@ -84,9 +84,14 @@ def segment_entries(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines:
 
 
 def segment_text(df: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """Entries of texts held whole in one column (one text per row)."""
-    pieces = df.select(*keys, F.lit(0).cast("long").alias("piece_no"), F.col(text).alias("piece"), F.lit(0).cast("long").alias("heads_before"))
-    return entries_from_pieces(pieces, keys, "piece_no")
+    """Entries of texts held whole in one column, cut in place: keys, entry_no, headword, definition."""
+    cut = df.select(*keys, headwords(F.col(text)).alias("headword"), split_at_headwords(F.col(text)).alias("parts"))
+    # The first part is the front matter.
+    both = cut.select(*keys, "headword", F.slice("parts", F.lit(2), F.size("headword")).alias("definition"))
+    rows = both.select(*keys, F.posexplode(F.arrays_zip("headword", "definition")).alias("entry_no", "e"))
+    return rows.select(
+        *keys, F.col("entry_no").cast("long").alias("entry_no"), "e.headword", trim_heading_whitespace(F.col("e.definition")).alias("definition")
+    )
 
 
 def segment_blocks(blocks: DataFrame, blocks_per_chunk: int = 1024) -> DataFrame:
@@ -105,6 +110,35 @@ def segment_blocks(blocks: DataFrame, blocks_per_chunk: int = 1024) -> DataFrame
     return entries_from_pieces(positioned, ["src_path"], "block_no")
 
 
+# A sense begins a line with ``Defn:`` or with a number and a full stop that end a word.
+SENSE_PATTERN = r"(?:\A|(?<=\n))[ \t\x0B\f]*+(?:Defn:|([0-9]++)\.(?![^ \t\n\x0B\f]))"
+
+
+def sense_texts(definition: Column) -> Column:
+    """The trimmed texts of a definition's senses, in order."""
+    parts = F.transform(F.split(definition, SENSE_PATTERN, -1), trim_heading_whitespace)
+    return F.slice(parts, F.lit(2), F.size(parts))
+
+
+def entry_senses(entries: DataFrame) -> DataFrame:
+    """One row per sense: the columns of ``entries`` but definition, and sense_no, label, form, sense.
+
+    ``form`` is the text before the first sense; ``label`` is the number as
+    printed, null for ``Defn:``.  Entries without a sense give no row.
+    """
+    kept = [c for c in entries.columns if c != "definition"]
+    cut = entries.select(
+        *kept,
+        trim_heading_whitespace(F.element_at(F.split("definition", SENSE_PATTERN, 2), 1)).alias("form"),
+        sense_texts(F.col("definition")).alias("sense"),
+        F.regexp_extract_all("definition", F.lit(SENSE_PATTERN), 1).alias("label"),
+    )
+    rows = cut.select(*kept, "form", F.posexplode(F.arrays_zip("label", "sense")).alias("sense_no", "s"))
+    return rows.select(
+        *kept, F.col("sense_no").cast("long").alias("sense_no"), F.nullif("s.label", F.lit("")).alias("label"), "form", "s.sense"
+    )
+
+
 def raw_pieces(text: Column) -> Column:
     """Non-empty pieces of a record cut at the start and end of every heading."""
     return F.filter(F.split(text, RAW_CUT_PATTERN, -1), lambda p: p != "")

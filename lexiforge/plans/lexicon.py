@@ -11,8 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import tokens, word_of
 from ..operators import keywords as kw
 from ..operators import lexicon as lx
+from ..operators.files import file_tokens
 from ..sources.tables import read_table
 from .corpus import ENTRIES_CTES, KEYWORD_RUN_RE2, KEYWORDS_CTES, TOKEN_RE2, segment_entries
 
@@ -153,17 +155,47 @@ def corpus_token_tagging(spark: SparkSession, root: str, list_id: int | None = N
     a non-ASCII letter or no letter gives no word.  The join with the lexicon
     is an equi-join; adaptive execution splits words that are very frequent.
     """
-    from ..operators.files import file_tokens
-
     toks = file_tokens(read_table(spark, root, "text_files"))
-    core = F.regexp_extract("token", r"(?s)^[^A-Za-z]*(.*?)[^A-Za-z]*$", 1)
-    words = toks.select("file_id", "pos", "token", core.alias("core")).where(
-        (F.col("core") != "") & ~F.col("core").rlike(r"[\p{L}&&[^A-Za-z]]")
-    ).select("file_id", "pos", "token", F.upper("core").alias("word"))
+    words = toks.select("file_id", "pos", "token", word_of(F.col("token")).alias("word")).where(F.col("word").isNotNull())
     sets = marker_sets_per_headword(spark, root, list_id).select(F.col("headword").alias("word"), "keywords")
     return words.join(sets, "word").select("file_id", "pos", "token", "word", "keywords")
 
 
+def text_marker_profile(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
+    """Per text file with words and keyword of the list: n_words whose headword takes the keyword, and their share."""
+    items = keyword_items(spark, root, list_id)
+    token = read_table(spark, root, "text_files").select("file_id", F.explode(tokens(F.col("body"))).alias("token"))
+    words = token.select("file_id", word_of(F.col("token")).alias("headword")).where(F.col("headword").isNotNull())
+    counts = words.groupBy("file_id", "headword").agg(F.count(F.lit(1)).alias("n"))
+    taken = counts.join(marker_sets_per_headword(spark, root, list_id), "headword").select("file_id", "n", F.explode("keywords").alias("keyword"))
+    found = taken.groupBy("file_id", "keyword").agg(F.sum("n").alias("n_words"))
+    keywords = F.explode(F.array_distinct(F.transform(kw.constant_items(items), lambda x: x["keyword"])))
+    every = counts.groupBy("file_id").agg(F.sum("n").alias("total")).select("file_id", "total", keywords.alias("keyword"))
+    n_words = F.coalesce("n_words", F.lit(0))
+    return every.join(found, ["file_id", "keyword"], "left").select("file_id", "keyword", n_words.alias("n_words"), (n_words / F.col("total")).alias("share"))
+
+
+def headword_marker_changes_by_edition(
+    spark: SparkSession, root: str, edition_a: str = "first", edition_b: str = "revised", list_id: int | None = None
+) -> DataFrame:
+    """Headwords of both editions whose keywords differ between them: headword, markers_a, markers_b, in list order."""
+    from .volumes import edition_of_volumes
+
+    first_place: dict[str, int] = {}
+    for place, keyword in keyword_items(spark, root, list_id):
+        first_place.setdefault(keyword, place)
+    matched = kw.matched_keywords(F.col("definition"), [(place, keyword) for keyword, place in first_place.items()])
+    entries = segment_entries(spark, root).join(edition_of_volumes(spark, root), "src_path")
+    in_a, in_b = (F.col("edition") == (e.strip().lower() or "unknown") for e in (edition_a, edition_b))
+    rows = entries.where(in_a | in_b).select("headword", in_a.alias("a"), in_b.alias("b"), F.explode_outer(matched).alias("m"))
+    # A set holds each keyword of the list once at most, however often the headword is defined.
+    sets = rows.groupBy("headword").agg(
+        F.max("a").alias("a"), F.max("b").alias("b"), *[F.array_sort(F.collect_set(F.when(F.col(s), F.col("m")))).alias(f"set_{s}") for s in "ab"]
+    )
+    changed = sets.where(F.col("a") & F.col("b") & (F.col("set_a") != F.col("set_b")))
+    return changed.select("headword", F.col("set_a.keyword").alias("markers_a"), F.col("set_b.keyword").alias("markers_b"))
+
+
 def marker_share_by_edition(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """Per edition and keyword of the list: entries containing it and their share of the edition's entries.
 

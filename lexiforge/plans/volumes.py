@@ -15,6 +15,7 @@ from ..operators import prefixes, segments, volumes
 from ..session import fresh_dir, saved_table
 from ..sources.tables import read_table
 from .corpus import (
+    prefix_counts_by_volume,
     CURRENT_LINES_CTES,
     ENTRIES_CTES,
     TOKEN_RE2,
@@ -97,6 +98,14 @@ def edition_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def prefix_share_by_edition(spark: SparkSession, root: str, stem: str = ".") -> DataFrame:
+    """Per edition and prefix of its volumes: n occurrences and their share of the edition's prefixes."""
+    counts = prefix_counts_by_volume(spark, root, stem).join(edition_of_volumes(spark, root), "src_path")
+    per = counts.groupBy("edition", "prefix").agg(F.sum("n").alias("n"))
+    totals = per.groupBy("edition").agg(F.sum("n").alias("total"))
+    return per.join(totals, "edition").select("edition", "prefix", "n", (F.col("n") / F.col("total")).alias("share"))
+
+
 def edition_headword_diff(
     spark: SparkSession, root: str, edition_a: str = "revised", edition_b: str = "first"
 ) -> DataFrame:

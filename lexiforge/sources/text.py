@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 
 def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Files below ``path``: file_id (64-bit hash of the path), src_path, body, fetched_at (modification time)."""
+    """Files below ``path``: file_id (64-bit hash of the path), src_path, body, fetched_at (modification time), file_name."""
     raw = spark.read.option("recursiveFileLookup", recursive).text(path, wholetext=True)
     meta = raw.select(
         F.col("_metadata.file_path").alias("src_path"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_name").alias("file_name"),
     )
-    return meta.select(F.xxhash64("src_path").alias("file_id"), "src_path", "body", "fetched_at")
+    return meta.select(F.xxhash64("src_path").alias("file_id"), "src_path", "body", "fetched_at", "file_name")

@@ -1,9 +1,13 @@
 """From entries and a keyword list to tags, marker lists and the headword lexicon.
 
-``entries`` has src_path, entry_no, headword and definition.  ``items`` is a
-keyword list as (ord, keyword) pairs (see ``keywords.load_keywords``).  A
-definition *contains* a keyword when the keyword occurs in it as a literal,
+``items`` is a keyword list as (ord, keyword) pairs (see ``keywords.load_keywords``).
+A definition *contains* a keyword when the keyword occurs in it as a literal,
 case-sensitive substring, so ``adv.`` also contains ``v.``.
+
+The operators take ``found``: one row per entry with src_path, entry_no,
+headword and ``found``, the list items that its definition contains, in list
+order.  ``piece_keywords`` makes it from the pieces of volume texts,
+``entry_keywords`` from whole entries.
 """
 
 from __future__ import annotations
@@ -12,27 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .keywords import matched_keywords
+from .segments import entry_fragments
 
 ENTRY_KEYS = ["src_path", "entry_no"]
 # Entries per partial string when markers of one headword are concatenated.
 MARKER_RUN = 4096
 
 
-def entry_markers(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def entry_keywords(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    """``found`` for entries with a definition column."""
+    return entries.select(*ENTRY_KEYS, "headword", matched_keywords(F.col("definition"), items).alias("found"))
+
+
+def piece_keywords(pieces: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    """``found`` for the entries of the texts whose pieces are given, without building a definition.
+
+    A keyword holds no whitespace, so it never crosses a line or a headword:
+    each fragment is matched where it lies and only the matches are shuffled.
+    """
+    frags = entry_fragments(pieces, ["src_path"], "line_no").where(F.col("entry_no") >= 0)
+    hits = frags.select(*ENTRY_KEYS, "headword", F.explode_outer(matched_keywords(F.col("text"), items)).alias("m"))
+    return hits.groupBy(*ENTRY_KEYS).agg(F.max("headword").alias("headword"), F.array_sort(F.collect_set("m")).alias("found"))
+
+
+def entry_markers(found: DataFrame) -> DataFrame:
     """One row per entry: src_path, entry_no, headword, markers (in list order), n_markers."""
-    m = entries.select(*ENTRY_KEYS, "headword", matched_keywords(F.col("definition"), items).alias("m"))
-    return m.select(
-        *ENTRY_KEYS,
-        "headword",
-        F.transform("m", lambda x: x["keyword"]).alias("markers"),
-        F.size("m").cast("long").alias("n_markers"),
-    )
+    return found.select(*ENTRY_KEYS, "headword", F.col("found.keyword").alias("markers"), F.size("found").cast("long").alias("n_markers"))
 
 
-def tag_keywords(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def tag_keywords(found: DataFrame) -> DataFrame:
     """One row per entry and list item its definition contains: src_path, entry_no, headword, ord, keyword."""
-    m = entries.select(*ENTRY_KEYS, "headword", F.explode(matched_keywords(F.col("definition"), items)).alias("m"))
-    return m.select(*ENTRY_KEYS, "headword", F.col("m.ord").alias("ord"), F.col("m.keyword").alias("keyword"))
+    return found.select(*ENTRY_KEYS, "headword", F.explode("found").alias("m")).select(*ENTRY_KEYS, "headword", "m.ord", "m.keyword")
 
 
 def untagged_entries(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
@@ -42,20 +56,20 @@ def untagged_entries(entries: DataFrame, items: list[tuple[int, str]]) -> DataFr
     )
 
 
-def lexicon_pairs(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def lexicon_pairs(found: DataFrame) -> DataFrame:
     """Distinct (headword, keyword) such that some definition of the headword contains the keyword."""
-    return tag_keywords(entries, items).select("headword", "keyword").distinct()
+    return tag_keywords(found).select("headword", "keyword").distinct()
 
 
-def lexicon_support(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def lexicon_support(found: DataFrame) -> DataFrame:
     """Per (headword, keyword): n_volumes, the distinct volumes whose entries support the pair."""
-    t = tag_keywords(entries, items).select("headword", "keyword", "src_path").distinct()
+    t = tag_keywords(found).select("headword", "keyword", "src_path").distinct()
     return t.groupBy("headword", "keyword").agg(F.count(F.lit(1)).alias("n_volumes"))
 
 
-def marker_sets(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def marker_sets(found: DataFrame) -> DataFrame:
     """Per headword with a match: keywords (distinct, by first place in the list), n_keywords."""
-    first = tag_keywords(entries, items).groupBy("headword", "keyword").agg(F.min("ord").alias("ord"))
+    first = tag_keywords(found).groupBy("headword", "keyword").agg(F.min("ord").alias("ord"))
     grouped = first.groupBy("headword").agg(F.array_sort(F.collect_list(F.struct("ord", "keyword"))).alias("k"))
     return grouped.select(
         "headword",
@@ -64,7 +78,7 @@ def marker_sets(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     )
 
 
-def headword_markers(entries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def headword_markers(found: DataFrame) -> DataFrame:
     """Per distinct headword: markers, every match of every definition concatenated.
 
     Entries are walked by src_path bytes then position, and within an entry
@@ -72,7 +86,7 @@ def headword_markers(entries: DataFrame, items: list[tuple[int, str]]) -> DataFr
     first joined per run of ``MARKER_RUN`` entries of a volume, so a headword
     defined very often reaches its final group as a few partial strings.
     """
-    em = entry_markers(entries, items).select(
+    em = entry_markers(found).select(
         "headword",
         "src_path",
         "entry_no",

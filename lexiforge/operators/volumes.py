@@ -29,13 +29,14 @@ from ..functions.text import (
     normalize_line_ends,
     strip_leading_bom,
 )
+from ..session import saved_table
 
 CHUNK_LINES = 8192
 
 
 def delivery_stats(volume_lines: DataFrame) -> DataFrame:
-    """Per delivery with landed rows: the least line number (partial aggregation, tiny output)."""
-    return volume_lines.groupBy("delivery_id").agg(F.min("line_no").alias("first_line_no"))
+    """Per delivery with landed rows: the least line number and the number of rows (partial aggregation, tiny output)."""
+    return volume_lines.groupBy("delivery_id").agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def current_deliveries(volume_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -43,19 +44,25 @@ def current_deliveries(volume_lines: DataFrame, deliveries: DataFrame) -> DataFr
 
     Columns: src_path, delivery_id, registered_at, first_line_no, edition, lang.
     """
-    landed = deliveries.join(delivery_stats(volume_lines), "delivery_id")
+    return newest_deliveries(delivery_stats(volume_lines), deliveries).drop("n_rows")
+
+
+def newest_deliveries(stats: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``current_deliveries`` from the ``delivery_stats`` of the landed rows, with n_rows."""
+    landed = deliveries.join(stats, "delivery_id")
     best = landed.groupBy("src_path").agg(
         F.max(
             F.struct(
                 F.col("loaded_at").alias("registered_at"),
                 "delivery_id",
                 "first_line_no",
+                "n_rows",
                 "edition",
                 "lang",
             )
         ).alias("d")
     )
-    return best.select("src_path", "d.delivery_id", "d.registered_at", "d.first_line_no", "d.edition", "d.lang")
+    return best.select("src_path", "d.*")
 
 
 def chunk_of(line_no: Column, chunk_lines: int) -> Column:
@@ -75,8 +82,16 @@ def current_line_rows(
 
     Columns: src_path, chunk, line_no, line, delivery_id, loaded_at, is_first.
     ``is_first`` marks the volume's least line number, where the text starts.
+
+    The table of current deliveries is saved first: the planner then knows its
+    size and broadcasts it where it is small, so that the text is shuffled once.
     """
     cur = current_deliveries(volume_lines, deliveries).select("src_path", "delivery_id", "first_line_no")
+    return line_rows_of(volume_lines, saved_table(cur, "current-deliveries"), chunk_lines)
+
+
+def line_rows_of(volume_lines: DataFrame, cur: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``current_line_rows`` for given current deliveries (src_path, delivery_id, first_line_no)."""
     rows = (
         volume_lines.select("delivery_id", "line_no", "line", "loaded_at")
         .join(cur, "delivery_id")

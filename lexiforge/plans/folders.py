@@ -54,6 +54,6 @@ def folder_lexicon_job(spark: SparkSession, in_dir: str, keyword_path: str, out_
     """Pairs each headword with the keywords in its definitions and writes ``headword TAB keyword`` lines."""
     items = read_keyword_file(spark, keyword_path)
     entries = segments.segment_text(folder_texts(spark, in_dir), ["src_path"])
-    pairs = saved_table(lexicon.lexicon_pairs(entries, items), "folder_lexicon")
+    pairs = saved_table(lexicon.lexicon_pairs(lexicon.entry_keywords(entries, items)), "folder_lexicon")
     write_kv_text(pairs, out_dir or fresh_dir(spark, "folder_lexicon_job"), F.col("headword"), F.col("keyword"))
     return pairs

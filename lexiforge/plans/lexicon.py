@@ -15,6 +15,7 @@ from ..functions.text import tokens, word_of
 from ..operators import keywords as kw
 from ..operators import lexicon as lx
 from ..operators.files import file_tokens
+from ..operators.volumes import volume_pieces
 from ..sources.tables import read_table
 from .corpus import ENTRIES_CTES, KEYWORD_RUN_RE2, KEYWORDS_CTES, TOKEN_RE2, segment_entries
 
@@ -26,17 +27,23 @@ def keyword_items(spark: SparkSession, root: str, list_id: int | None = None) ->
     return kw.load_keywords(read_table(spark, root, "keyword_files"), list_id)
 
 
+def found_keywords(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
+    """The keywords that each entry of the current volumes contains: src_path, entry_no, headword, found."""
+    pieces = volume_pieces(read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries"))
+    return lx.piece_keywords(pieces, keyword_items(spark, root, list_id))
+
+
 def read_keyword_list(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """One keyword list: list_id, ord, keyword; fails when its file is missing."""
     return kw.read_keyword_list(read_table(spark, root, "keyword_files"), list_id)
 
 
 def tag_keywords(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
-    return lx.tag_keywords(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.tag_keywords(found_keywords(spark, root, list_id))
 
 
 def entry_markers(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
-    return lx.entry_markers(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.entry_markers(found_keywords(spark, root, list_id))
 
 
 def untagged_entries(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
@@ -45,29 +52,28 @@ def untagged_entries(spark: SparkSession, root: str, list_id: int | None = None)
 
 def lexicon(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """Distinct (headword, keyword) pairs over the current volumes."""
-    return lx.lexicon_pairs(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.lexicon_pairs(found_keywords(spark, root, list_id))
 
 
 def lexicon_support(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """(headword, keyword, n_volumes): the lexicon with the number of current volumes supporting each pair."""
-    return lx.lexicon_support(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.lexicon_support(found_keywords(spark, root, list_id))
 
 
 def marker_sets_per_headword(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
-    return lx.marker_sets(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.marker_sets(found_keywords(spark, root, list_id))
 
 
 def headword_markers(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
-    return lx.headword_markers(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    return lx.headword_markers(found_keywords(spark, root, list_id))
 
 
 def marker_frequency_by_volume(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """Per volume and keyword found: n_entries containing it, and their share of the volume's entries."""
-    entries = segment_entries(spark, root)
-    items = keyword_items(spark, root, list_id)
-    totals = entries.groupBy("src_path").agg(F.count(F.lit(1)).alias("total"))
+    found = found_keywords(spark, root, list_id)
+    totals = found.groupBy("src_path").agg(F.count(F.lit(1)).alias("total"))
     hits = (
-        lx.tag_keywords(entries, items)
+        lx.tag_keywords(found)
         .select("src_path", "entry_no", "keyword")
         .distinct()
         .groupBy("src_path", "keyword")
@@ -84,7 +90,7 @@ def marker_cooccurrence(spark: SparkSession, root: str, list_id: int | None = No
     The keyword list is short, so the pairs of one entry are formed from its
     (bounded) set of matched keywords inside the row; entries are never paired.
     """
-    em = lx.entry_markers(segment_entries(spark, root), keyword_items(spark, root, list_id))
+    em = lx.entry_markers(found_keywords(spark, root, list_id))
     sets = em.select(F.array_sort(F.array_distinct("markers")).alias("k")).where(F.size("k") > 1)
     pairs = sets.select(
         F.explode(
@@ -184,8 +190,9 @@ def headword_marker_changes_by_edition(
     first_place: dict[str, int] = {}
     for place, keyword in keyword_items(spark, root, list_id):
         first_place.setdefault(keyword, place)
-    matched = kw.matched_keywords(F.col("definition"), [(place, keyword) for keyword, place in first_place.items()])
-    entries = segment_entries(spark, root).join(edition_of_volumes(spark, root), "src_path")
+    first = kw.constant_items([(place, keyword) for keyword, place in first_place.items()])
+    matched = F.array_intersect("found", first)
+    entries = found_keywords(spark, root, list_id).join(edition_of_volumes(spark, root), "src_path")
     in_a, in_b = (F.col("edition") == (e.strip().lower() or "unknown") for e in (edition_a, edition_b))
     rows = entries.where(in_a | in_b).select("headword", in_a.alias("a"), in_b.alias("b"), F.explode_outer(matched).alias("m"))
     # A set holds each keyword of the list once at most, however often the headword is defined.
@@ -204,11 +211,8 @@ def marker_share_by_edition(spark: SparkSession, root: str, list_id: int | None
     from .volumes import edition_of_volumes
 
     items = keyword_items(spark, root, list_id)
-    entries = segment_entries(spark, root).join(edition_of_volumes(spark, root), "src_path")
-    per = entries.select(
-        "edition",
-        F.array_distinct(F.transform(kw.matched_keywords(F.col("definition"), items), lambda x: x["keyword"])).alias("k"),
-    )
+    entries = found_keywords(spark, root, list_id).join(edition_of_volumes(spark, root), "src_path")
+    per = entries.select("edition", F.array_distinct("found.keyword").alias("k"))
     totals = per.groupBy("edition").agg(F.count(F.lit(1)).alias("total"))
     hits = per.select("edition", F.explode("k").alias("keyword")).groupBy("edition", "keyword").agg(
         F.count(F.lit(1)).alias("n_entries")

@@ -39,7 +39,7 @@ WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
 def _spelling_data(spark: SparkSession, root: str, list_id: int | None) -> tuple[DataFrame, DataFrame]:
     # Entries feed the labels, the headword list and later the predictions: cut them once.
     entries = saved_table(segment_entries(spark, root).where(F.col("headword").isNotNull()), "entries")
-    sets = lx.marker_sets(entries, keyword_items(spark, root, list_id))
+    sets = lx.marker_sets(lx.entry_keywords(entries, keyword_items(spark, root, list_id)))
     heads = entries.select("headword").distinct()
     labelled = heads.join(sets.select("headword", classify.core_label(F.col("keywords")).alias("label")), "headword", "left")
     rows = labelled.select(

@@ -1,28 +1,31 @@
 """Structured Streaming jobs over landing volume lines, and the incremental jobs that share their merges.
 
-Each job reads ``volume_lines`` as a file stream, keeps its progress in a
-checkpoint folder and writes its result table below an output folder; both
-live under the session's ``spark.checkpoint.dir`` unless given.  Started again
-with the same folders, a job resumes after the last committed batch.  The
-functions run the stream until all available input is processed
-(``availableNow``) and return the result table as written.
+Each stream reads ``volume_lines`` as a file stream, keeps its progress in a
+checkpoint folder and writes its tables below an output folder; both live under
+the session's ``spark.checkpoint.dir`` unless given.  Started again with the same
+folders, a job resumes after the last committed batch.  The functions run the
+stream until all available input is processed (``availableNow``) and return the
+result.  Lines may land before their delivery is registered: they are kept, and
+count from the first run that finds the registration.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_heading_whitespace
-from ..operators import prefixes
+from ..operators import prefixes, volumes
 from ..plans.corpus import TOKEN_RE2
 from ..plans.lexicon import TAGS_CTES, keyword_items
 from ..plans.volumes import DAY_MICROS, utc_day
-from ..session import fresh_dir, saved_table
+from ..session import fresh_dir
 from ..sources.tables import read_table
 from . import merges
-from .snapshots import SnapshotTable, _fs
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,28 +43,33 @@ def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    if fs.isFile(p):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # Deduplication state grows with the landed keys; keep it off the heap.
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream to the end of its input, with its state off the heap unless the session says otherwise."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+def _upserted(spark: SparkSession, changes: DataFrame, out: str, key: str) -> DataFrame:
+    """Run a stream of changed totals, appending each batch, and return the last totals of every key."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out}/table/step={batch_id}")
 
-def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    out = out_dir or fresh_dir(spark, name)
-    return f"{out}/table", f"{out}/_checkpoint"
+    _run(spark, changes.writeStream.outputMode("update").foreachBatch(append), f"{out}/_checkpoint")
+    rows = spark.read.parquet(f"{out}/table")
+    last = rows.groupBy(key).agg(F.max(F.struct("step", *[c for c in changes.columns if c != key])).alias("t"))
+    return last.select(key, "t.*").drop("step")
 
 
 def stream_prefix_counts(
@@ -69,9 +77,6 @@ def stream_prefix_counts(
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running prefix counts over landed lines; repeated rows count once however late they come."""
-    _use_rocksdb(spark)
-    table_dir, ckpt = _dirs(spark, "stream_prefix_counts", out_dir)
-    table = SnapshotTable(spark, table_dir, "prefix", "prefix string, n bigint")
     src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
     counts = (
         src.where(F.col("line").isNotNull())
@@ -80,55 +85,31 @@ def stream_prefix_counts(
         .groupBy("prefix")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, batch.select("prefix"), lambda old: old.join(batch, "prefix", "left_anti").unionByName(batch))
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), ckpt)
-    return table.read()
-
-
-def _registered_stream(spark: SparkSession, root: str, source: str | None, files_per_batch: int | None) -> DataFrame:
-    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
-    reg = read_table(spark, root, "deliveries").select("delivery_id", F.col("loaded_at").alias("registered_at"))
-    return src.join(reg, "delivery_id")
+    return _upserted(spark, counts, out_dir or fresh_dir(spark, "stream_prefix_counts"), "prefix")
 
 
 def stream_daily_landing(
     spark: SparkSession, root: str, out_dir: str | None = None,
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Per UTC day of upload registration: landed rows, heading lines and deliveries, 30 days of lateness allowed.
+    """Per UTC day of upload registration: landed rows, heading lines and deliveries.
 
-    The stream keeps per (day, delivery) counts, merged into a table by
-    upsert; the per-day result rolls those up.
+    The stream counts per delivery; the day comes from the registered
+    deliveries when the result is read.  So rows count however late they land,
+    30 days and more, and also when they land before their registration.
     """
-    _use_rocksdb(spark)
-    table_dir, ckpt = _dirs(spark, "stream_daily_landing", out_dir)
-    table = SnapshotTable(spark, table_dir, ["day", "delivery_id"], "day date, delivery_id bigint, n_rows bigint, n_heading_lines bigint")
     heading = trim_heading_whitespace(F.col("line")).rlike(r"\A[A-Z]{2,20}\z")
-    rows = (
-        _registered_stream(spark, root, source, files_per_batch)
-        .withWatermark("registered_at", "30 days")
-        .dropDuplicates(["delivery_id", "line_no", "registered_at"])
+    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
+    per_delivery = (
+        src.select("delivery_id", "line_no", F.coalesce(heading, F.lit(False)).cast("long").alias("heading"))
+        .dropDuplicates(["delivery_id", "line_no"])
+        .groupBy("delivery_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("heading").alias("n_heading_lines"))
     )
-    per = rows.groupBy(F.window("registered_at", "1 day").alias("w"), "delivery_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(F.coalesce(heading, F.lit(False)).cast("long")).alias("n_heading_lines")
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(utc_day(F.col("w.start")).alias("day"), "delivery_id", "n_rows", "n_heading_lines")
-        table.commit(batch_id, b, lambda old: old.join(b, ["day", "delivery_id"], "left_anti").unionByName(b))
-
-    _run(per.writeStream.outputMode("update").foreachBatch(upsert), ckpt)
-    return daily_landing_rollup(table.read())
-
-
-def daily_landing_rollup(per_delivery: DataFrame) -> DataFrame:
-    return per_delivery.groupBy("day").agg(
-        F.sum("n_rows").cast("long").alias("n_rows"),
-        F.sum("n_heading_lines").cast("long").alias("n_heading_lines"),
-        F.count(F.lit(1)).cast("long").alias("n_deliveries"),
+    landed = _upserted(spark, per_delivery, out_dir or fresh_dir(spark, "stream_daily_landing"), "delivery_id")
+    days = read_table(spark, root, "deliveries").select("delivery_id", utc_day(F.col("loaded_at")).alias("day"))
+    return landed.join(days, "delivery_id").groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_heading_lines").alias("n_heading_lines"), F.count(F.lit(1)).alias("n_deliveries")
     )
 
 
@@ -136,37 +117,55 @@ def stream_late_lines(
     spark: SparkSession, root: str, out_dir: str | None = None,
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Rows landing more than 24 hours after their upload's registration, written as they are found."""
-    table_dir, ckpt = _dirs(spark, "stream_late_lines", out_dir)
+    """Rows landing more than 24 hours after their upload's registration, written as they are found.
+
+    Rows whose delivery is not registered yet are set aside beside them and
+    judged when the result is read.
+    """
+    out = out_dir or fresh_dir(spark, "stream_late_lines")
+    registered = read_table(spark, root, "deliveries").select("delivery_id", F.col("loaded_at").alias("registered_at"))
     delay = F.unix_micros("loaded_at") - F.unix_micros("registered_at")
-    late = (
-        _registered_stream(spark, root, source, files_per_batch)
-        .where(delay > F.lit(DAY_MICROS))
-        .dropDuplicates(["delivery_id", "line_no"])
-        .select(
-            "delivery_id", "src_path", "line_no", "loaded_at", "registered_at",
-            (delay / F.lit(3_600_000_000.0)).alias("delay_hours"),
-        )
+    late = delay > F.lit(DAY_MICROS)
+    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
+    rows = src.select("delivery_id", "src_path", "line_no", "loaded_at").join(registered, "delivery_id", "left")
+    found = rows.where(late | F.col("registered_at").isNull()).withColumn("registered", F.col("registered_at").isNotNull())
+    writer = found.writeStream.outputMode("append").partitionBy("registered").format("parquet").option("path", f"{out}/table")
+    _run(spark, writer, f"{out}/_checkpoint")
+    table = spark.read.schema(found.schema).parquet(f"{out}/table")
+    aside = table.where(~F.col("registered")).drop("registered_at", "registered").join(registered, "delivery_id").where(late)
+    every = table.where("registered").drop("registered").unionByName(aside).dropDuplicates(["delivery_id", "line_no"])
+    return every.select(
+        "delivery_id", "src_path", "line_no", "loaded_at", "registered_at", (delay / F.lit(3_600_000_000.0)).alias("delay_hours")
     )
-    _run(late.writeStream.outputMode("append").format("parquet").option("path", table_dir), ckpt)
-    return spark.read.parquet(table_dir)
+
+
+def _merge_stream(
+    spark: SparkSession, root: str, out: str, source: str | None, files_per_batch: int | None,
+    contents: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Land every batch and bring the volumes up to date, and once more for deliveries registered since."""
+
+    def update() -> None:
+        merges.upsert_volumes(spark, out, merges.landed_volumes(spark, out, read_table(spark, root, "deliveries")), contents)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        merges.land(spark, out, batch, batch_id)
+        update()
+
+    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
+    _run(spark, src.writeStream.foreachBatch(land), f"{out}/_checkpoint")
+    update()
 
 
 def stream_current_volumes(
     spark: SparkSession, root: str, out_dir: str | None = None,
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The current-volumes table maintained from the stream, each batch merged by upsert."""
-    base, ckpt = _dirs(spark, "stream_current_volumes", out_dir)
-    current = merges.current_table(spark, base)
-    deliveries = read_table(spark, root, "deliveries")
-    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merges.apply_current(current, batch_id, merges.registered_rows(batch, deliveries))
-
-    _run(src.writeStream.foreachBatch(upsert), ckpt)
-    return current.read().select("src_path", "line_no", "line", "delivery_id", "loaded_at")
+    """The current-volumes table maintained from the stream: a newer delivery changes one row and rewrites no text."""
+    out = out_dir or fresh_dir(spark, "stream_current_volumes")
+    _merge_stream(spark, root, out, source, files_per_batch)
+    current = merges.known_volumes(spark, out)
+    return merges.lines_of(merges.landed_lines(spark, out, current), current)
 
 
 def stream_lexicon(
@@ -174,75 +173,30 @@ def stream_lexicon(
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """The lexicon kept current from the stream: only volumes whose lines changed are cut again."""
-    base, ckpt = _dirs(spark, "stream_lexicon", out_dir)
+    out = out_dir or fresh_dir(spark, "stream_lexicon")
     items = keyword_items(spark, root, list_id)
-    current, support, lexicon = merges.current_table(spark, base), merges.support_table(spark, base), merges.lexicon_table(spark, base)
-    deliveries = read_table(spark, root, "deliveries")
-    src = line_stream(spark, source or f"{root}/volume_lines.parquet", files_per_batch)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = merges.apply_current(current, batch_id, merges.registered_rows(batch, deliveries))
-        merges.apply_lexicon(support, lexicon, current, batch_id, changed, items)
+    pairs = lambda changed: merges.pairs_of(merges.landed_lines(spark, out, changed), changed, items)
+    _merge_stream(spark, root, out, source, files_per_batch, pairs)
+    return merges.lexicon_of(merges.volume_contents(spark, out, merges.PAIRS_SCHEMA))
 
-    _run(src.writeStream.foreachBatch(upsert), ckpt)
-    return lexicon.read()
 
-
-def outstanding_groups(volume_lines: DataFrame, deliveries: DataFrame, applied: DataFrame, group_size: int) -> DataFrame:
-    """Deliveries with more landed rows than were applied, in registration order, in groups of ``group_size``."""
-    landed = volume_lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))
-    before = applied.groupBy("delivery_id").agg(F.max("n").alias("n_before"))
-    due = landed.join(before, "delivery_id", "left").where(F.col("n") > F.coalesce("n_before", F.lit(0)))
-    order = Window.orderBy("loaded_at", "delivery_id")
-    return due.join(deliveries.select("delivery_id", "loaded_at"), "delivery_id").select(
-        "delivery_id", "n", F.floor((F.row_number().over(order) - 1) / group_size).cast("int").alias("group")
-    )
-
-
-def apply_deliveries(
-    spark: SparkSession, root: str, out_dir: str, group_size: int, with_lexicon: bool,
-    list_id: int | None = None, stop_after: int | None = None,
-) -> None:
-    """Apply whatever has landed since the last run, group by group in registration order.
-
-    The table ``applied`` keeps how many rows of each delivery were applied,
-    so new deliveries, late rows of old ones and groups that a stop left out
-    are all found by the next run.  Applying a delivery twice changes nothing.
-    """
-    vl, dl = read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries")
-    current, support, lexicon = merges.current_table(spark, out_dir), merges.support_table(spark, out_dir), merges.lexicon_table(spark, out_dir)
-    items = keyword_items(spark, root, list_id) if with_lexicon else []
-    log = f"{out_dir}/applied"
-    spark.createDataFrame([], "delivery_id bigint, n bigint").write.mode("append").parquet(log)
-    groups = saved_table(outstanding_groups(vl, dl, spark.read.parquet(log), group_size), "outstanding")
-    done = (lexicon if with_lexicon else current).latest()
-    version = 0 if done is None else done + 1
-    last = groups.agg(F.max("group")).first()[0]
-    for g in range(0 if last is None else last + 1):
-        if stop_after is not None and g > stop_after:
-            return
-        ids = groups.where(F.col("group") == g).select("delivery_id", "n")
-        rows = merges.registered_rows(vl.join(ids, "delivery_id", "left_semi"), dl)
-        changed = merges.apply_current(current, version + g, rows)
-        if with_lexicon:
-            merges.apply_lexicon(support, lexicon, current, version + g, changed, items)
-        ids.write.mode("append").parquet(log)
-
-
-def current_volume_merge(spark: SparkSession, root: str, out_dir: str | None = None, group_size: int = 64) -> DataFrame:
-    """The current-volumes table built by upserting deliveries in registration order."""
+def current_volume_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The current-volumes table, brought up to date with whatever landed since the last run on ``out_dir``."""
     out = out_dir or fresh_dir(spark, "current_volume_merge")
-    apply_deliveries(spark, root, out, group_size, with_lexicon=False)
-    return merges.current_table(spark, out).read().select("src_path", "line_no", "line", "delivery_id", "loaded_at")
+    lines, deliveries = read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries")
+    newest = volumes.newest_deliveries(volumes.delivery_stats(lines), deliveries)
+    merges.upsert_volumes(spark, out, newest, lambda changed: merges.lines_of(lines, changed))
+    return merges.volume_contents(spark, out, merges.LINES_SCHEMA)
 
 
-def lexicon_incremental_upsert(
-    spark: SparkSession, root: str, out_dir: str | None = None, group_size: int = 64, list_id: int | None = None
-) -> DataFrame:
-    """The lexicon with n_volumes, kept up to date by applying deliveries in registration order."""
+def lexicon_incremental_upsert(spark: SparkSession, root: str, out_dir: str | None = None, list_id: int | None = None) -> DataFrame:
+    """The lexicon with n_volumes, brought up to date: only volumes that changed since the last run are cut again."""
     out = out_dir or fresh_dir(spark, "lexicon_incremental_upsert")
-    apply_deliveries(spark, root, out, group_size, with_lexicon=True, list_id=list_id)
-    return merges.lexicon_table(spark, out).read()
+    lines, deliveries = read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries")
+    items = keyword_items(spark, root, list_id)
+    newest = volumes.newest_deliveries(volumes.delivery_stats(lines), deliveries)
+    merges.upsert_volumes(spark, out, newest, lambda changed: merges.pairs_of(lines, changed, items))
+    return merges.lexicon_of(merges.volume_contents(spark, out, merges.PAIRS_SCHEMA))
 
 
 # Reference SQL (DuckDB dialect): the final tables once the whole input has streamed in.

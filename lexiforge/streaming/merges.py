@@ -1,116 +1,112 @@
-"""Incremental maintenance of the current-volumes table and the lexicon as volume lines land.
-
-One *apply step* takes a batch of landed rows and commits, under one version
-number, three snapshot tables:
-
-* ``current``: each volume's current lines (key src_path).  A volume's
-  current delivery is the greatest (registration time, delivery_id) among the
-  deliveries whose rows have arrived; when it changes, the older lines go.
-* ``support``: per volume, the distinct (headword, keyword) pairs its entries
-  give (key src_path).  Only volumes whose current lines changed are cut into
-  entries again.
-* ``lexicon``: per (headword, keyword), n_volumes, updated by the change in
-  support; pairs left with no supporting volume are deleted.
-
-Every step reads the versions committed before its own number, so a step
-replayed after a stop writes the same tables again.
+"""Current volumes and their lexicon kept up to date as lines and deliveries land.
+
+A small table, ``volumes``, names each volume's current delivery.  Bringing it up
+to date appends one row per volume whose current delivery, or its number of
+landed rows, has changed; the latest row of a volume counts.  What is derived
+from a volume (its lines, or the pairs of its lexicon) is written for the
+changed volumes only, as a new part of ``contents``, and the volume's row names
+that part.  That row is written last, so a run that stopped half-way leaves
+nothing visible and the next one does its work again.  Parts that no volume
+names any more stay until the folder is deleted.
+
+Streams keep the landed lines themselves, with row counts per delivery and
+step.  Lines that land before their delivery is registered wait there.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import lexicon as lx
 from ..operators import segments, volumes
-from .snapshots import SnapshotTable
+from ..session import saved_table
 
-CURRENT_SCHEMA = (
-    "src_path string, line_no bigint, line string, delivery_id bigint, loaded_at timestamp, registered_at timestamp"
+VOLUMES_SCHEMA = (
+    "src_path string, delivery_id bigint, registered_at timestamp, first_line_no bigint, n_rows bigint, part string, version bigint"
 )
-SUPPORT_SCHEMA = "src_path string, headword string, keyword string"
-LEXICON_SCHEMA = "headword string, keyword string, n_volumes bigint"
-
-
-def current_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{root}/current", "src_path", CURRENT_SCHEMA)
-
-
-def support_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{root}/support", "src_path", SUPPORT_SCHEMA)
-
-
-def lexicon_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{root}/lexicon", ["headword", "keyword"], LEXICON_SCHEMA)
-
-
-def registered_rows(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Batch rows with their delivery's path and registration time; rows of unknown deliveries drop out."""
-    reg = deliveries.select("delivery_id", F.col("src_path").alias("d_path"), F.col("loaded_at").alias("registered_at"))
-    return batch.select("delivery_id", "line_no", "line", "loaded_at").join(reg, "delivery_id").select(
-        F.col("d_path").alias("src_path"), "line_no", "line", "delivery_id", "loaded_at", "registered_at"
-    )
-
-
-def apply_current(table: SnapshotTable, version: int, rows: DataFrame) -> DataFrame:
-    """Merge registered rows into the current-volumes table; return the paths whose current lines changed."""
-    changed_paths = rows.select("src_path").distinct()
+LINES_SCHEMA = "src_path string, line_no bigint, line string, delivery_id bigint, loaded_at timestamp"
+PAIRS_SCHEMA = "src_path string, headword string, keyword string"
+LANDED_SCHEMA = "delivery_id bigint, line_no bigint, line string, loaded_at timestamp, step bigint"
+ARRIVALS_SCHEMA = "delivery_id bigint, first_line_no bigint, n_rows bigint, step bigint"
 
-    def rebuild(old: DataFrame) -> DataFrame:
-        both = old.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-        cur = both.groupBy("src_path").agg(F.max(F.struct("registered_at", "delivery_id")).alias("c"))
-        kept = both.join(cur, "src_path").where(F.col("delivery_id") == F.col("c.delivery_id"))
-        return kept.dropDuplicates(["src_path", "line_no"]).drop("c", "_new")
 
-    table.commit(version, changed_paths, rebuild)
-    now = table.read(version).join(changed_paths, "src_path", "left_semi")
-    cur = now.select("src_path", "delivery_id").distinct()
-    return rows.join(cur, ["src_path", "delivery_id"], "left_semi").select("src_path").distinct()
+def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows written below ``folder`` so far; none if nothing was."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
-def volume_entries(current_rows: DataFrame) -> DataFrame:
-    """Entries of the volumes whose current lines are given (src_path, line_no, line)."""
-    first = current_rows.groupBy("src_path").agg(F.min("line_no").alias("first_line_no"))
-    rows = (
-        current_rows.join(first, "src_path")
-        .withColumn("chunk", volumes.chunk_of(F.col("line_no"), volumes.CHUNK_LINES))
-        .repartition("src_path", "chunk")
-        .select("src_path", "chunk", "line_no", "line", (F.col("line_no") == F.col("first_line_no")).alias("is_first"))
-    )
-    return segments.entries_from_pieces(volumes.make_pieces(rows, "src_path", []))
+def known_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest row of every volume."""
+    rows = _read(spark, f"{folder}/volumes", VOLUMES_SCHEMA)
+    rest = [c for c in rows.columns if c not in ("src_path", "version")]
+    return rows.groupBy("src_path").agg(F.max(F.struct("version", *rest)).alias("v")).select("src_path", "v.*")
 
 
-def apply_lexicon(
-    support: SnapshotTable,
-    lexicon: SnapshotTable,
-    current: SnapshotTable,
-    version: int,
-    changed_paths: DataFrame,
-    items: list[tuple[int, str]],
+def upsert_volumes(
+    spark: SparkSession, folder: str, newest: DataFrame, contents: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
-    """Re-cut the changed volumes and update their support and the lexicon counts."""
-    lines = current.read(version).join(changed_paths, "src_path", "left_semi")
-    fresh = lx.tag_keywords(volume_entries(lines), items).select("src_path", "headword", "keyword").distinct()
-    base = support.latest(before=version)
-    stale = support.read(base).join(changed_paths, "src_path", "left_semi") if base is not None else None
-
-    support.commit(
-        version,
-        changed_paths,
-        lambda old: old.join(changed_paths, "src_path", "left_anti").unionByName(fresh),
-    )
-
-    plus = fresh.groupBy("headword", "keyword").agg(F.count(F.lit(1)).alias("d"))
-    if stale is not None:
-        minus = stale.groupBy("headword", "keyword").agg((-F.count(F.lit(1))).alias("d"))
-        delta = plus.unionByName(minus).groupBy("headword", "keyword").agg(F.sum("d").alias("d"))
-    else:
-        delta = plus
-    delta = delta.where(F.col("d") != 0)
-
-    def rebuild(old: DataFrame) -> DataFrame:
-        merged = old.join(delta, ["headword", "keyword"], "full_outer")
-        n = F.coalesce(F.col("n_volumes"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))
-        return merged.select("headword", "keyword", n.cast("long").alias("n_volumes")).where(F.col("n_volumes") > 0)
-
-    lexicon.commit(version, delta.select("headword", "keyword"), rebuild)
+    """Bring the volumes up to ``newest``, writing ``contents(changed volumes)`` as their new part."""
+    known = known_volumes(spark, folder)
+    same = [newest[c].eqNullSafe(known[c]) for c in ("src_path", "delivery_id", "n_rows")]
+    changed = saved_table(newest.join(known, same[0] & same[1] & same[2], "left_anti"), "changed-volumes")
+    if changed.isEmpty():
+        return
+    version = (known.agg(F.max("version")).first()[0] or 0) + 1
+    part = f"v{version}-{uuid.uuid4().hex}"
+    if contents:
+        contents(changed).write.parquet(f"{folder}/contents/part={part}")
+    rows = changed.withColumns({"part": F.lit(part), "version": F.lit(version).cast("long")})
+    rows.select(*known.columns).write.mode("append").parquet(f"{folder}/volumes")
+
+
+def volume_contents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of every volume's current part."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/contents/part=none")
+    rows = spark.read.schema(f"{schema}, part string").parquet(f"{folder}/contents")
+    known = known_volumes(spark, folder).select(F.col("src_path").alias("path"), F.col("part").alias("current"))
+    current = F.col("src_path").eqNullSafe(F.col("path")) & (F.col("part") == F.col("current"))
+    return rows.join(known, current, "left_semi").drop("part")
+
+
+def lines_of(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """The lines of the given current deliveries, one row per line number."""
+    rows = volumes.line_rows_of(lines, current.select("src_path", "delivery_id", "first_line_no"))
+    return rows.select("src_path", "line_no", "line", "delivery_id", "loaded_at")
+
+
+def pairs_of(lines: DataFrame, current: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    """src_path, headword, keyword: the lexicon pairs that each of the given volumes supports."""
+    rows = volumes.line_rows_of(lines, current.select("src_path", "delivery_id", "first_line_no"))
+    found = lx.piece_keywords(volumes.make_pieces(rows, "src_path", []), items)
+    return lx.tag_keywords(found).select("src_path", "headword", "keyword").distinct()
+
+
+def lexicon_of(pairs: DataFrame) -> DataFrame:
+    """headword, keyword, n_volumes from the pairs of the current volumes."""
+    return pairs.groupBy("headword", "keyword").agg(F.count(F.lit(1)).alias("n_volumes"))
+
+
+def land(spark: SparkSession, folder: str, batch: DataFrame, step: int) -> None:
+    """Keep a batch of landed lines.  A batch that lands again adds copies, which readers drop."""
+    lines = f"{folder}/lines/step={step}"
+    batch.select("delivery_id", "line_no", "line", "loaded_at").write.mode("append").parquet(lines)
+    volumes.delivery_stats(spark.read.parquet(lines)).write.mode("append").parquet(f"{folder}/arrivals/step={step}")
+
+
+def landed_volumes(spark: SparkSession, folder: str, deliveries: DataFrame) -> DataFrame:
+    """Each volume's current delivery among those with landed lines."""
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{folder}/arrivals")
+    stats = arrivals.groupBy("delivery_id").agg(F.min("first_line_no").alias("first_line_no"), F.sum("n_rows").alias("n_rows"))
+    return volumes.newest_deliveries(stats, deliveries)
+
+
+def landed_lines(spark: SparkSession, folder: str, current: DataFrame) -> DataFrame:
+    """Landed lines of the steps that hold lines of the given deliveries; other steps are not read."""
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{folder}/arrivals")
+    steps = arrivals.join(current, "delivery_id", "left_semi").select("step").distinct().collect()
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{folder}/lines").where(F.col("step").isin([s["step"] for s in steps]))

@@ -15,13 +15,13 @@ def test_a_list_of_20000_keywords_is_matched(spark):
     body = "\n".join(f"k{i}." for i in range(20_000))
     files = spark.createDataFrame([(1, "long", body)], "list_id long, name string, body string")
     entries = spark.createDataFrame([("a", 0, "WORD", "see k7. and k19999. here")], "src_path string, entry_no long, headword string, definition string")
-    found = lexicon.tag_keywords(entries, load_keywords(files, 1)).collect()
+    found = lexicon.tag_keywords(lexicon.entry_keywords(entries, load_keywords(files, 1))).collect()
     assert [(r.ord, r.keyword) for r in found] == [(7, "k7."), (19999, "k19999.")]
 
 
 def test_an_empty_list_matches_nothing(spark):
     entries = spark.createDataFrame([("a", 0, "WORD", "text")], "src_path string, entry_no long, headword string, definition string")
-    assert lexicon.tag_keywords(entries, []).count() == 0
+    assert lexicon.tag_keywords(lexicon.entry_keywords(entries, [])).count() == 0
 
 
 def test_records_keep_a_leading_byte_order_mark(spark, tmp_path):

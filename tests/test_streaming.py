@@ -9,8 +9,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from lexiforge.operators import volumes
 from lexiforge.plans import corpus
 from lexiforge.streaming import jobs as streams
+from lexiforge.streaming import merges
 from tests.conftest import assert_same_rows
 
 
@@ -62,13 +64,47 @@ def test_stream_in_one_batch(spark, root, duck):
     assert_same_rows(streams.stream_prefix_counts(spark, root), duck, streams.STREAM_PREFIX_COUNTS_SQL)
 
 
-@pytest.mark.parametrize("group_size", [5, 1000])
-def test_current_volume_merge_any_grouping(spark, root, duck, group_size):
-    assert_same_rows(streams.current_volume_merge(spark, root, group_size=group_size), duck, corpus.CURRENT_VOLUME_MERGE_SQL)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_lines_landing_before_their_registration_count(spark, root, duck, tmp_path, job, sql):
+    deliveries = spark.read.parquet(f"{root}/deliveries.parquet")
+    spark.read.parquet(f"{root}/keyword_files.parquet").write.parquet(str(tmp_path / "keyword_files.parquet"))
+    registered = str(tmp_path / "deliveries.parquet")
+    deliveries.where("delivery_id % 3 != 0").write.parquet(registered)
+    source, out = f"{root}/volume_lines.parquet", str(tmp_path / "out")
+    job(spark, str(tmp_path), out_dir=out, source=source)
+    deliveries.where("delivery_id % 3 = 0").write.mode("append").parquet(registered)
+    assert_same_rows(job(spark, str(tmp_path), out_dir=out, source=source), duck, sql)
+
+
+MERGES = [
+    (streams.current_volume_merge, corpus.CURRENT_VOLUME_MERGE_SQL),
+    (streams.lexicon_incremental_upsert, streams.LEXICON_SUPPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MERGES, ids=[m[0].__name__ for m in MERGES])
+@pytest.mark.parametrize("n_runs", [1, 4])
+def test_merge_in_any_number_of_runs(spark, root, duck, tmp_path, job, sql, n_runs):
+    """Deliveries registered in order over several runs give the table of a single run."""
+    deliveries = pq.read_table(f"{root}/deliveries.parquet").sort_by([("loaded_at", "ascending"), ("delivery_id", "ascending")])
+    for run in range(1, n_runs + 1):
+        os.makedirs(tmp_path / f"run-{run}")
+        for table in ("keyword_files", "volume_lines"):
+            os.symlink(f"{root}/{table}.parquet", tmp_path / f"run-{run}" / f"{table}.parquet")
+        pq.write_table(deliveries.slice(0, deliveries.num_rows * run // n_runs), tmp_path / f"run-{run}" / "deliveries.parquet")
+        result = job(spark, str(tmp_path / f"run-{run}"), out_dir=str(tmp_path / "out"))
+    assert_same_rows(result, duck, sql)
+
+
+def test_a_merge_that_stopped_before_its_last_write_is_done_again(spark, root, duck, tmp_path):
+    lines, deliveries = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("volume_lines", "deliveries"))
+    newest = volumes.newest_deliveries(volumes.delivery_stats(lines), deliveries)
+    out = str(tmp_path / "out")
 
+    def stops(changed):
+        merges.lines_of(lines, changed).write.parquet(f"{out}/contents/part=stopped")
+        raise InterruptedError
 
-def test_lexicon_upsert_resumes_after_stop(spark, root, duck):
-    out = tempfile.mkdtemp(prefix="upsert-")
-    streams.apply_deliveries(spark, root, out, 4, with_lexicon=True, stop_after=2)
-    result = streams.lexicon_incremental_upsert(spark, root, out_dir=out, group_size=4)
-    assert_same_rows(result, duck, streams.LEXICON_SUPPORT_SQL)
+    with pytest.raises(InterruptedError):
+        merges.upsert_volumes(spark, out, newest, stops)
+    assert_same_rows(streams.current_volume_merge(spark, root, out_dir=out), duck, corpus.CURRENT_VOLUME_MERGE_SQL)

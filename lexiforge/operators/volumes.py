@@ -82,32 +82,31 @@ def current_line_rows(
 
     Columns: src_path, chunk, line_no, line, delivery_id, loaded_at, is_first.
     ``is_first`` marks the volume's least line number, where the text starts.
+    """
+    return line_rows_of(volume_lines, saved_deliveries(volume_lines, deliveries), chunk_lines)
+
 
-    The table of current deliveries is saved first: the planner then knows its
-    size and broadcasts it where it is small, so that the text is shuffled once.
+def saved_deliveries(volume_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The current deliveries (src_path, delivery_id, first_line_no) as a saved table.
+
+    The planner knows the size of a saved table and broadcasts it where it is
+    small, so that joining it with the lines does not shuffle their text.
     """
     cur = current_deliveries(volume_lines, deliveries).select("src_path", "delivery_id", "first_line_no")
-    return line_rows_of(volume_lines, saved_table(cur, "current-deliveries"), chunk_lines)
+    return saved_table(cur, "current-deliveries")
+
+
+def landed_rows_of(volume_lines: DataFrame, cur: DataFrame) -> DataFrame:
+    """Landed rows of the given deliveries, copies included: src_path, line_no, line, delivery_id, loaded_at, is_first."""
+    is_first = F.col("line_no") == F.col("first_line_no")
+    rows = volume_lines.select("delivery_id", "line_no", "line", "loaded_at").join(cur, "delivery_id")
+    return rows.select("src_path", "line_no", "line", "delivery_id", "loaded_at", is_first.alias("is_first"))
 
 
 def line_rows_of(volume_lines: DataFrame, cur: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """``current_line_rows`` for given current deliveries (src_path, delivery_id, first_line_no)."""
-    rows = (
-        volume_lines.select("delivery_id", "line_no", "line", "loaded_at")
-        .join(cur, "delivery_id")
-        .withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
-        .repartition("src_path", "chunk")
-        .dropDuplicates(["src_path", "chunk", "line_no"])
-    )
-    return rows.select(
-        "src_path",
-        "chunk",
-        "line_no",
-        "line",
-        "delivery_id",
-        "loaded_at",
-        (F.col("line_no") == F.col("first_line_no")).alias("is_first"),
-    )
+    rows = landed_rows_of(volume_lines, cur).withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
+    return rows.repartition("src_path", "chunk").dropDuplicates(["src_path", "chunk", "line_no"])
 
 
 def current_lines(volume_lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -104,9 +104,17 @@ def prefix_counts(spark: SparkSession, root: str, stem: str = ".") -> DataFrame:
 
 
 def volume_prefix_counts(spark: SparkSession, root: str, stem: str = ".", by_volume: bool = False) -> DataFrame:
-    """Occurrences of each prefix over the volume texts: [src_path,] prefix, n."""
-    pieces = volumes.volume_pieces(*_vl(spark, root))
-    return prefixes.count_prefixes(pieces, "piece", stem, ["src_path"] if by_volume else [])
+    """Occurrences of each prefix over the volume texts: [src_path,] prefix, n.
+
+    No token crosses a line, so the prefixes are taken from the landed rows and
+    only they are shuffled to drop copies of a row.
+    """
+    lines, deliveries = _vl(spark, root)
+    rows = volumes.landed_rows_of(lines, volumes.saved_deliveries(lines, deliveries))
+    found = prefixes.prefixes_of(volumes.line_piece(F.col("line"), F.col("is_first")), stem)
+    once = rows.select("src_path", "line_no", found.alias("prefixes")).where(F.size("prefixes") > 0).dropDuplicates(["src_path", "line_no"])
+    by = ["src_path"] if by_volume else []
+    return once.select(*by, F.explode("prefixes").alias("prefix")).groupBy(*by, "prefix").agg(F.count(F.lit(1)).alias("n"))
 
 
 def prefix_counts_by_volume(spark: SparkSession, root: str, stem: str = ".") -> DataFrame:

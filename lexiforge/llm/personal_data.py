@@ -32,6 +32,19 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[A-Za-z0-9._%+-]+(?::[^\s/@]*)?@")
 IBAN = re.compile(r"[\x20:#]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+# The number of characters that each country prescribes.
+IBAN_LENGTHS = {
+    country: int(n)
+    for n, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+            "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+            "28:AL AZ BY CY DO GT HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
 SOCIAL = re.compile(r"[\x20:#]*([0-9]{3}([\x20-]?)[0-9]{2}\2[0-9]{4})(?![0-9])")
 CUES = {"@": "at", "+": "plus", "://": "scheme", "IBAN": "iban", "iban": "iban", "SSN": "ssn", "ssn": "ssn"} | {str(d): "digit" for d in range(10)}
 
@@ -58,6 +71,23 @@ def passes_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def iban_length(text: str) -> int:
+    """How much of ``text`` is an account number; 0 if none begins it.
+
+    Words in capitals and numbers may follow an account number, so each end of
+    a word is tried, the last one first.
+    """
+    wanted, stop = IBAN_LENGTHS.get(text[:2]), len(text)
+    while stop > 0:
+        n = stop - text.count(" ", 0, stop)
+        if n < 15:
+            break
+        if wanted in (None, n) and passes_iban(text[:stop]):
+            return stop
+        stop = text.rfind(" ", 0, stop)
+    return 0
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, stop) by kind as listed in ``KINDS``, then start; positions count characters."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -94,8 +124,8 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             if m := LOGIN.match(text, last + 1):
                 add("login", m.start(), m.end() - 1)
         elif anchor == "iban":
-            if (m := IBAN.match(text, last + 1)) and passes_iban(m[1]):
-                add("iban", *m.span(1))
+            if (m := IBAN.match(text, last + 1)) and (n := iban_length(m[1])):
+                add("iban", m.start(1), m.start(1) + n)
         elif m := SOCIAL.match(text, last + 1):
             add("ssn", *m.span(1))
     return [(kind, start, stop) for kind in KINDS for start, stop in found[kind]]

@@ -8,6 +8,10 @@ Three kinds of evidence are multiplied:
   host, each smoothed towards the one before, so a host with few pages leans on
   its domain and a new domain on its suffix.
 
+They only weigh the known languages against each other.  So a text must also fit
+them as such: its trigrams must be about as likely as those of labelled texts
+that the model has not seen.
+
 The text model may be fitted on a bounded sample of labelled rows; the priors
 count every row.
 """
@@ -36,6 +40,12 @@ TEXT_WEIGHT = 0.3
 DECLARED_TRUST = 0.9
 PRIOR_WEIGHT = 10.0
 MIN_CONFIDENCE = 0.5
+# A text fits if it is at most so many standard deviations less likely than held-out texts of its language.
+MAX_MISFIT = 8.0
+# With fewer held-out texts a language has no bound.
+MIN_HELD_OUT = 20
+# Texts of fewer trigrams vary more, and their misfit counts for less.
+SHORT_TEXT = 200
 MARKUP = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
 
 
@@ -56,36 +66,91 @@ LETTERS = np.array([b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b
 class LanguageModel:
     languages: list[str]
     log_likelihood: np.ndarray  # trigram x language
+    usual_fit: np.ndarray | None = None  # for each language the mean fit of held-out texts
+    max_misfit: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        # Texts may mix languages, so each trigram counts by the language that it fits best.
+        self.best = self.log_likelihood.max(1, initial=-np.inf)
+
+    def fit(self, grams: np.ndarray) -> float:
+        return float(self.best[grams].mean(dtype=np.float64))
 
     def scores(self, text: bytes) -> list[float] | None:
-        """Log-likelihood for each language, or None for a text without letters."""
+        """Log-likelihood for each language, or None for a text without letters or in none of the languages."""
         grams = trigrams(text)
-        return (TEXT_WEIGHT * self.log_likelihood[grams].sum(0, dtype=np.float64)).tolist() if len(grams) else None
+        if not len(grams):
+            return None
+        scores = self.log_likelihood[grams].sum(0, dtype=np.float64)
+        if self.usual_fit is not None:
+            likely = scores.argmax()
+            if misfit(self.usual_fit[likely] - self.fit(grams), len(grams)) > self.max_misfit[likely]:
+                return None
+        return (TEXT_WEIGHT * scores).tolist()
+
+
+def misfit(lacking: float, n: int) -> float:
+    return lacking * (n / (n + SHORT_TEXT)) ** 0.5
+
+
+def model_of(counts: dict[str, np.ndarray]) -> LanguageModel:
+    languages = sorted(counts)
+    smoothed = np.array([counts[x] for x in languages], np.float64).reshape(len(languages), TRIGRAMS) + 0.5
+    return LanguageModel(languages, np.log(smoothed / smoothed.sum(1, keepdims=True)).T.astype(np.float32))
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model of the languages of at most about ``max_rows`` labelled rows, chosen by a hash of their text."""
+    """A model of the languages of at most about ``max_rows`` labelled rows, chosen by a hash of their text.
+
+    How well texts fit is learned by halves: each half of the texts is measured
+    with a model of the other.
+    """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).alias("language"), F.col(text).alias("text"))
     total = rows.count()
     if total > max_rows:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000 * max_rows // total))
 
+    rows = saved_table(rows.withColumn("half", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).cast("int")), "language-training").coalesce(TRAINING_TASKS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                counts.setdefault(name, np.zeros(TRIGRAMS, np.int64))
-                counts[name] += np.bincount(trigrams(text), minlength=TRIGRAMS)
-        for name, n in counts.items():
-            yield pa.RecordBatch.from_pydict({"language": [name], "counts": [n.astype("<i8").tobytes()]})
-
-    total_counts: dict[str, np.ndarray] = {}
-    for row in rows.coalesce(TRAINING_TASKS).mapInArrow(count, "language string, counts binary").collect():
+            for name, text, half in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+                counts.setdefault((name, half), np.zeros(TRIGRAMS, np.int64))
+                counts[name, half] += np.bincount(trigrams(text), minlength=TRIGRAMS)
+        for (name, half), n in counts.items():
+            yield pa.RecordBatch.from_pydict({"language": [name], "half": pa.array([half], pa.int32()), "counts": [n.astype("<i8").tobytes()]})
+
+    total: dict[str, np.ndarray] = {}
+    by_half: tuple[dict[str, np.ndarray], ...] = ({}, {})
+    for row in rows.mapInArrow(count, "language string, half int, counts binary").collect():
         n = np.frombuffer(row["counts"], "<i8")
-        total_counts[row["language"]] = total_counts.get(row["language"], 0) + n
-    languages = sorted(total_counts)
-    counts = np.array([total_counts[x] for x in languages], np.float64).reshape(len(languages), TRIGRAMS) + 0.5
-    return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
+        for counts in (total, by_half[row["half"]]):
+            counts[row["language"]] = counts.get(row["language"], 0) + n
+    model = model_of(total)
+    if not all(by_half):
+        return model
+    halves = [model_of(counts) for counts in by_half]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name, text, half in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+                grams = trigrams(text)
+                if len(grams):
+                    found.append((name, len(grams), halves[1 - half].fit(grams)))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.float64()))], ["language", "n", "fit"])
+
+    fits: dict[str, list[tuple[int, float]]] = {}
+    for row in rows.mapInArrow(measure, "language string, n long, fit double").collect():
+        fits.setdefault(row["language"], []).append((row["n"], row["fit"]))
+    usual, most = np.zeros(len(model.languages)), np.full(len(model.languages), np.inf)
+    for k, name in enumerate(model.languages):
+        held_out = fits.get(name, [])
+        if len(held_out) >= MIN_HELD_OUT:
+            usual[k] = np.average([fit for _, fit in held_out], weights=[n / (n + SHORT_TEXT) for n, _ in held_out])
+            most[k] = MAX_MISFIT * np.sqrt(np.mean([misfit(usual[k] - fit, n) ** 2 for n, fit in held_out]))
+    return LanguageModel(model.languages, model.log_likelihood, usual, most)
 
 
 def visible_text(page: bytes) -> bytes:
@@ -106,7 +171,7 @@ def host_of(url: str | Column) -> Column:
 
 
 def text_scores(text: str | Column, model: LanguageModel, markup: bool = False) -> Column:
-    """Log-likelihoods of each text in the order of the model's languages; null for a text without letters."""
+    """Log-likelihoods of each text in the order of the model's languages; null for a text without letters or in none of them."""
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([model.scores(visible_text(t) if markup else t) for piece in pieces(texts) for t in as_bytes(piece)], pa.list_(pa.float64()))
@@ -133,14 +198,14 @@ def place_priors(rows: DataFrame, n_languages: int) -> DataFrame:
     counts = [F.col(f"n{k}") for k in range(n_languages)]
 
     def summed(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(F.array(*[F.sum(n).cast("double") for n in counts]).alias("n"))
+        return hosts.groupBy(*keys).agg(F.array(*[F.coalesce(F.sum(n), F.lit(0)).cast("double") for n in counts]).alias("n"))
 
     def smoothed(n: str | Column, wider: str) -> Column:
         n = F.col(n) if isinstance(n, str) else n
         total = F.aggregate(n, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(n, F.col(wider), lambda own, prior: (own + PRIOR_WEIGHT * prior) / (total + PRIOR_WEIGHT))
 
-    everywhere = np.array(summed().first()["n"] or [0.0] * n_languages)
+    everywhere = np.array(summed().first()["n"])
     everywhere = (everywhere + PRIOR_WEIGHT / n_languages) / (everywhere.sum() + PRIOR_WEIGHT)
     suffixes = summed("suffix").withColumn("everywhere", F.array(*[F.lit(float(p)) for p in everywhere]))
     suffixes = suffixes.select("suffix", smoothed("n", "everywhere").alias("by_suffix"))
@@ -152,8 +217,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keys: list[str], t
     """keys, language, confidence and kept for every row of ``rows``.
 
     ``declared`` is a language code, empty or null if unknown; ``host`` may be
-    null.  ``kept`` is false for texts without letters, which have no language,
-    and where no language reaches ``MIN_CONFIDENCE``.
+    null.  ``kept`` is false for texts without letters or in none of the
+    languages, which get no language, and where no language reaches ``MIN_CONFIDENCE``.
     """
     n = len(model.languages)
     if not n:
@@ -175,7 +240,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keys: list[str], t
     names = F.array(*[F.lit(x) for x in model.languages])
     return fused.select(
         *keys,
-        F.element_at(names, F.array_position("posterior", best).cast("int")).alias("language"),
+        F.when(best.isNotNull(), F.element_at(names, F.array_position("posterior", best).cast("int"))).alias("language"),
         F.coalesce(best, F.lit(0.0)).alias("confidence"),
         F.coalesce(best >= MIN_CONFIDENCE, F.lit(False)).alias("kept"),
     )

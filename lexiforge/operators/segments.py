@@ -16,22 +16,26 @@ gives the same entries whatever the piece size.
 Raw segmentation (``segment_raw``) reproduces the original mapper on one
 record: cut at the start and end of every heading (one whitespace character,
 2 to 20 capitals, one whitespace character), keep the non-empty pieces and pair
-them by position.
+them by position.  ``segment_raw_volumes`` gives the same pairs for volumes cut
+in chunks of lines, and never holds a whole volume in one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import headwords, split_at_headwords, trim_heading_whitespace
-from .volumes import CHUNK_LINES, ordered_concat, volume_pieces, with_positions
+from ..session import saved_table
+from .volumes import CHUNK_LINES, ordered_concat, volume_chunks, volume_pieces, with_positions
 
 _WS = r"[ \t\n\x0B\f\r]"
 # Zero-width cut points before and after every heading.
 RAW_CUT_PATTERN = rf"(?={_WS}[A-Z]{{2,20}}{_WS})|(?<={_WS}[A-Z]{{2,20}}{_WS})"
 # A first piece that is a heading with any number of capitals starts the pairing.
 RAW_OPENING_PATTERN = rf"\A{_WS}[A-Z]+{_WS}\z"
+# A heading has at most 22 characters.
+RAW_CONTEXT = 22
 
 
 def entry_fragments(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -170,3 +174,63 @@ def segment_raw(records: DataFrame, keys: list[str], text: str = "text") -> Data
         F.element_at("p", F.col("start") + 2 * F.col("pair_no") + 1).alias("raw_key"),
         F.element_at("p", F.col("start") + 2 * F.col("pair_no") + 2).alias("raw_value"),
     )
+
+
+def raw_fragments(chunks: DataFrame) -> DataFrame:
+    """Pieces of volumes by chunk: src_path, chunk, at, opened, text.
+
+    ``at`` orders the fragments of a chunk.  ``opened`` counts the pieces that
+    begin in the chunk up to the fragment; it is 0 for the rest of a piece begun
+    earlier.  Every chunk ends in LF and a heading holds at most two, so the
+    two chunks on either side hold all that decides the cuts in this one.
+    """
+    by_volume = Window.partitionBy("src_path").orderBy("chunk")
+    heads, tails = F.left("part", F.lit(RAW_CONTEXT)), F.right("part", F.lit(RAW_CONTEXT))
+    edges = chunks.select("src_path", "chunk", heads.alias("head"), tails.alias("tail"))
+    near = edges.select(
+        "src_path",
+        "chunk",
+        F.right(F.concat(F.lag("tail", 2, "").over(by_volume), F.lag("tail", 1, "").over(by_volume)), F.lit(RAW_CONTEXT)).alias("before"),
+        F.left(F.concat(F.lead("head", 1, "").over(by_volume), F.lead("head", 2, "").over(by_volume)), F.lit(RAW_CONTEXT)).alias("after"),
+    )
+    cut = chunks.join(near, ["src_path", "chunk"]).select(
+        "src_path",
+        "chunk",
+        F.char_length("before").alias("start"),
+        (F.char_length("before") + F.char_length("part")).alias("stop"),
+        F.posexplode(F.split(F.concat("before", "part", "after"), RAW_CUT_PATTERN, -1)).alias("at", "text"),
+    )
+    so_far = Window.partitionBy("src_path", "chunk").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = cut.withColumn("end", F.sum(F.char_length("text")).over(so_far)).withColumn("begin", F.col("end") - F.char_length("text"))
+    inside = placed.where((F.col("end") > F.col("start")) & (F.col("begin") < F.col("stop")) & (F.col("text") != ""))
+    first, last = F.greatest("begin", "start"), F.least("end", "stop")
+    return inside.select(
+        "src_path",
+        "chunk",
+        "at",
+        F.sum((F.col("begin") >= F.col("start")).cast("long")).over(so_far).alias("opened"),
+        F.substring(F.col("text"), (first - F.col("begin") + 1).cast("int"), (last - first).cast("int")).alias("text"),
+    )
+
+
+def segment_raw_volumes(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The pairs of ``segment_raw`` for every whole volume text: src_path, pair_no, raw_key, raw_value."""
+    fragments = saved_table(raw_fragments(volume_chunks(volume_lines, deliveries, chunk_lines)), "raw-fragments")
+    earlier = Window.partitionBy("src_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = fragments.groupBy("src_path", "chunk").agg(F.max("opened").alias("n"))
+    bases = totals.select("src_path", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    numbered = fragments.join(bases, ["src_path", "chunk"]).withColumn("piece_no", F.col("base") + F.col("opened") - 1)
+
+    order = F.struct("chunk", "at")
+    # Of a long first piece only that it is no heading matters, not its text.
+    brief = F.when(F.col("text").rlike(r"\A[A-Z \t\n\x0B\f\r]*\z"), F.col("text")).otherwise("-")
+    opening = numbered.where("piece_no = 0").groupBy("src_path").agg(ordered_concat(order, brief).alias("first"))
+    starts = opening.select("src_path", F.when(F.col("first").rlike(RAW_OPENING_PATTERN), 0).otherwise(1).alias("start"))
+    place = F.col("piece_no") - F.col("start")
+    paired = numbered.join(starts, "src_path").where(place >= 0).withColumn("pair_no", F.floor(place / 2).cast("long")).withColumn("is_value", place % 2 == 1)
+    pairs = paired.groupBy("src_path", "pair_no").agg(
+        ordered_concat(order, F.when(~F.col("is_value"), F.col("text"))).alias("raw_key"),
+        ordered_concat(order, F.when(F.col("is_value"), F.col("text"))).alias("raw_value"),
+        F.max("is_value").alias("whole"),
+    )
+    return pairs.where("whole").drop("whole")

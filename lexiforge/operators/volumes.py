@@ -213,6 +213,15 @@ def delivery_pieces(volume_lines: DataFrame, chunk_lines: int = CHUNK_LINES) ->
     return make_pieces(rows, "delivery_id", ["src_path"])
 
 
+def volume_chunks(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The volume texts in chunks of lines: src_path, chunk, part."""
+    rows = current_line_rows(volume_lines, deliveries, chunk_lines)
+    pieces = rows.select(
+        "src_path", "chunk", "line_no", line_piece(F.col("line"), F.col("is_first")).alias("piece")
+    )
+    return pieces.groupBy("src_path", "chunk").agg(ordered_concat(F.col("line_no"), F.col("piece")).alias("part"))
+
+
 def volume_text(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per volume: src_path, text (the whole normalised volume text), n_lines (its LF count).
 
@@ -220,13 +229,7 @@ def volume_text(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int
     library never build it: they work on ``volume_pieces``.  It is assembled
     per chunk first, so the final step only joins one string per chunk.
     """
-    rows = current_line_rows(volume_lines, deliveries, chunk_lines)
-    pieces = rows.select(
-        "src_path", "chunk", "line_no", line_piece(F.col("line"), F.col("is_first")).alias("piece")
-    )
-    per_chunk = pieces.groupBy("src_path", "chunk").agg(
-        ordered_concat(F.col("line_no"), F.col("piece")).alias("part")
-    )
+    per_chunk = volume_chunks(volume_lines, deliveries, chunk_lines)
     per_volume = per_chunk.groupBy("src_path").agg(ordered_concat(F.col("chunk"), F.col("part")).alias("text"))
     return per_volume.select("src_path", "text", count_char(F.col("text"), "\n").alias("n_lines"))
 

@@ -73,7 +73,7 @@ def segment_blocks(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 def segment_raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw pairs of each whole volume text taken as one record: src_path, pair_no, raw_key, raw_value."""
-    return segments.segment_raw(assemble_volume_text(spark, root), ["src_path"])
+    return segments.segment_raw_volumes(*_vl(spark, root))
 
 
 def block_raw_pairs(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

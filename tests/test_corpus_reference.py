@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+import random
+
 import pytest
 
+from lexiforge.operators import segments, volumes
 from lexiforge.plans import corpus
 from tests.conftest import assert_same_rows
 
@@ -29,3 +33,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, root, duck, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
+
+
+def test_raw_pairs_do_not_depend_on_chunks(spark):
+    pick = random.Random(3)
+    parts = ["AA", "B", "", "CAT", "x", " DOG ", "Z" * 20, "Z" * 21, "a EEL b", "\tFOX", "GNU HEN", "\r", "é OWL"]
+    texts = [[pick.choice(parts) for _ in range(pick.randint(1, 12))] for _ in range(300)]
+    day = datetime.datetime(2020, 1, 1)
+    lines = [(f"d{v}", f"v{v}", n, line, day) for v, text in enumerate(texts) for n, line in enumerate(text)]
+    volume_lines = spark.createDataFrame(lines, "delivery_id string, src_path string, line_no long, line string, loaded_at timestamp")
+    deliveries = spark.createDataFrame(
+        [(f"d{v}", f"v{v}", day, "1", "en") for v in range(len(texts))], "delivery_id string, src_path string, loaded_at timestamp, edition string, lang string"
+    )
+    whole = sorted(map(tuple, segments.segment_raw(volumes.volume_text(volume_lines, deliveries), ["src_path"]).collect()))
+    assert len(whole) > 300
+    for chunk_lines in (1, 2, 5):
+        assert sorted(map(tuple, segments.segment_raw_volumes(volume_lines, deliveries, chunk_lines).collect())) == whole

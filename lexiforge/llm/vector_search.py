@@ -2,7 +2,9 @@
 
 Equal vectors are indexed once and stand for all their ids, so a vector that
 many rows share neither crowds the graph nor hides smaller ids.  The distinct
-vectors are dealt to shards of about equal, bounded size.  Each shard has a
+vectors are dealt to shards of bounded size, each of vectors whose lengths
+differ by a factor of two at most: beside much longer ones, the others could
+not be told apart.  Each shard has a
 layered graph, stored as flat arrays of neighbour numbers; every query searches
 every shard, and the best of all shards are merged.
 
@@ -185,6 +187,13 @@ def search_shard(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
     return pd.DataFrame(out, columns=["query", "vec_id", "score"])
 
 
+def length_class(vector: Column) -> Column:
+    """The power of two next to a vector's length, so that rounding does not part vectors of length 1."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round(F.log2(largest) + F.log2(squares) / 2).cast("long")
+
+
 def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id", vector: str = "embedding", shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query row the ``k`` other rows of largest inner product found.
 
@@ -199,10 +208,13 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id: str = "v
     nodes = valid.select("vec_id", "vector").withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = nodes.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     nodes = saved_table(nodes.select(F.col("ids")[0].alias("query"), "vector", "ids", F.size("vector").alias("dimension")), "distinct-vectors")
-    n_shards = -(-nodes.count() // shard_vectors) or 1
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("query"), F.lit(n_shards)).cast("int"))
+    classed = nodes.withColumn("length_class", length_class(F.col("vector")))
+    # A double has some two thousand powers of two, so this table is always small.
+    sizes = classed.groupBy("dimension", "length_class").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).alias("n_shards"))
+    dealt = classed.join(F.broadcast(sizes), ["dimension", "length_class"])
+    dealt = dealt.withColumn("shard", F.col("length_class") * (1 << 32) + F.pmod(F.xxhash64("query"), "n_shards")).drop("length_class", "n_shards")
     graphs = dealt.groupBy("dimension", "shard").applyInPandas(
-        index_shard, "dimension int, shard int, vectors binary, ids array<array<long>>, entry binary, neighbours array<binary>"
+        index_shard, "dimension int, shard long, vectors binary, ids array<array<long>>, entry binary, neighbours array<binary>"
     )
     graphs = saved_table(graphs, "vector-graphs")
 

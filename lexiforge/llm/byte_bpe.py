@@ -214,14 +214,17 @@ def read_rank_file(path: str) -> str:
 
 
 def encode(text: str | Column, rank_file: str) -> Column:
-    """The ids of each text as binary.  Null and empty texts have none, so they give empty binary."""
+    """The ids of each text as binary.  Null and empty texts have none, so they give empty binary.
+
+    Marked as nondeterministic, so that Spark encodes once however often a query uses the ids.
+    """
     content = read_rank_file(rank_file)
 
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(content)
         return pa.array([ids for piece in pieces(texts) for ids in codec.encode(as_strings(piece))], pa.binary())
 
-    return arrow_udf(run, "binary")(text)
+    return arrow_udf(run, "binary").asNondeterministic()(text)
 
 
 def decode(ids: str | Column, rank_file: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import byte_bpe, decontamination, language, licenses, line_dedup, personal_data, secret_ledger, simhash, token_store, vector_search
+from . import byte_bpe, decontamination, filter_audit, language, licenses, line_dedup, personal_data, secret_ledger, simhash, token_store, vector_search
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -124,3 +124,16 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(_of_kinds("found", kind)).cast("long").alias(f"n_{kind}") for kind in base]
     digest = F.sha2(_spans_text(_of_kinds("found", *base)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _spans_text(F.col("found")).alias("spans"))
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, for every order of the filters and every step of it.
+
+    ``good_lost`` and ``toxic_lost`` count removed documents that are labelled so.
+    """
+    labels = read_table(spark, root, "labels").groupBy(F.col("doc_id").alias("id"))
+    marks = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    verdicts = filter_audit.text_verdicts(read_table(spark, root, "documents")).join(marks, "id", "left")
+    lists = [*"ABCDE", "good", "toxic"]
+    sizes = filter_audit.overlap_sizes(filter_audit.posting_lists(verdicts, lists), lists)
+    return filter_audit.audit_orders(sizes, lists[:5], lists[5:])

@@ -5,9 +5,11 @@ removed; order and repeats are kept.  A missing file (null body) is an error:
 an empty keyword list would make an empty lexicon look like success.
 
 Matching is a literal, case-sensitive substring test.  A keyword list is one
-cell of the side-file table, so it fits in memory whatever its length: it is
-read once and handed to every task as one constant array, and each definition
-is tested in a plain projection with no join and no shuffle.
+cell of the side-file table, so it fits in memory whatever its length.  A
+keyword holds no whitespace, so it lies within one word of a text:
+``keyword_index`` tells for every distinct word which keywords it contains.
+Its cost depends on the words, not on the length of the list.
+``matched_keywords`` tests whole texts instead, one keyword after another.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import BOM, KEYWORD_PATTERN, strip_leading_bom
+from ..functions.text import BOM, HEADWORD_PATTERN, KEYWORD_PATTERN, WORD_PATTERN, strip_leading_bom
 
 DEFAULT_LIST_NAME = "pos-markers-ordered"
+# Longer words are searched in pieces of this many characters.
+PIECE_CHARS = 256
 
 
 class MissingKeywordFile(RuntimeError):
@@ -63,16 +67,13 @@ def load_keywords(keyword_files: DataFrame, list_id: int | None = None, name: st
 
     Raises ``MissingKeywordFile`` when the file is missing.
     """
-    chosen = select_list(keyword_files, list_id, name).select(
-        F.col("body").isNull().alias("missing"),
-    )
-    stats = chosen.collect()
-    if not stats:
-        raise MissingKeywordFile(f"no keyword list {list_id if list_id is not None else name!r}")
-    if stats[0]["missing"]:
-        raise MissingKeywordFile(f"keyword file missing for list {list_id if list_id is not None else name!r}")
-    rows = read_keyword_list(keyword_files, list_id, name).orderBy("ord").collect()
-    return [(int(r["ord"]), r["keyword"]) for r in rows]
+    found = select_list(keyword_files, list_id, name).select("body", keywords_of(F.col("body")).alias("keywords")).collect()
+    shown = list_id if list_id is not None else repr(name)
+    if not found:
+        raise MissingKeywordFile(f"no keyword list {shown}")
+    if found[0]["body"] is None:
+        raise MissingKeywordFile(f"keyword file missing for list {shown}")
+    return sorted((place, keyword) for r in found for place, keyword in enumerate(r["keywords"] or []))
 
 
 def matched_keywords(definition: Column, items: list[tuple[int, str]]) -> Column:
@@ -80,6 +81,43 @@ def matched_keywords(definition: Column, items: list[tuple[int, str]]) -> Column
     return F.filter(constant_items(items), lambda x: F.instr(definition, x["keyword"]) > 0)
 
 
+def heading_or_keyword_pattern(items: list[tuple[int, str]]) -> str:
+    """Matches every headword of a text and every other word that may contain a keyword.
+
+    Where all keywords share a character, as the full stop of ``n.`` and ``v.``,
+    only words with that character can contain one.
+    """
+    if not items:
+        return HEADWORD_PATTERN
+    shared = set.intersection(*(set(keyword) for _, keyword in items))
+    if not shared:
+        return WORD_PATTERN
+    space, ch = r" \t\n\x0B\f\r", rf"\x{{{ord(min(shared)):X}}}"
+    return rf"(?<![^{space}])(?:[A-Z]{{2,20}}(?![^{space}])|[^{space}{ch}]*+{ch}[^{space}]*+)"
+
+
+def keyword_index(words: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    """word and ``found``, its keywords as struct(ord, keyword) in list order, for the distinct words that contain any.
+
+    The substrings of each word that are as long as some keyword are looked up
+    in the list, all of it at once.
+    """
+    lengths = sorted({len(keyword) for _, keyword in items}) or [1]
+    starts = F.sequence(F.lit(1), F.char_length("word"), F.lit(PIECE_CHARS))
+    pieces = F.transform(starts, lambda i: F.substring(F.col("word"), i, F.lit(PIECE_CHARS + lengths[-1] - 1)))
+
+    def substrings(n: Column) -> Column:
+        last = F.char_length("piece") - n + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col("piece"), i, n))).otherwise(F.array().cast("array<string>"))
+
+    parts = words.select("word").distinct().select("word", F.explode(pieces).alias("piece"))
+    keys = F.array_distinct(F.flatten(F.transform(F.lit(lengths), substrings)))
+    listed = words.sparkSession.range(1).select(F.explode(constant_items(items)).alias("m"))
+    # The list is one cell of its table, so it is small enough to send to every task.
+    hits = parts.select("word", F.explode(keys).alias("keyword")).join(F.broadcast(listed.select("m", "m.keyword")), "keyword")
+    return hits.groupBy("word").agg(F.array_sort(F.collect_set("m")).alias("found"))
+
+
 def constant_items(items: list[tuple[int, str]]) -> Column:
     """A keyword list as one constant array of struct(ord, keyword)."""
     return constant_rows([{"ord": o, "keyword": k} for o, k in items], "ord long, keyword string")

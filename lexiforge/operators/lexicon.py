@@ -6,17 +6,19 @@ case-sensitive substring, so ``adv.`` also contains ``v.``.
 
 The operators take ``found``: one row per entry with src_path, entry_no,
 headword and ``found``, the list items that its definition contains, in list
-order.  ``piece_keywords`` makes it from the pieces of volume texts,
-``entry_keywords`` from whole entries.
+order.  ``line_keywords`` makes it from the lines of texts, ``entry_keywords``
+from whole entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .keywords import matched_keywords
-from .segments import entry_fragments
+from ..functions.text import is_headword, strip_leading_bom
+from ..session import saved_table
+from .keywords import heading_or_keyword_pattern, keyword_index, matched_keywords
+from .volumes import CHUNK_LINES, chunk_of
 
 ENTRY_KEYS = ["src_path", "entry_no"]
 # Entries per partial string when markers of one headword are concatenated.
@@ -28,15 +30,34 @@ def entry_keywords(entries: DataFrame, items: list[tuple[int, str]]) -> DataFram
     return entries.select(*ENTRY_KEYS, "headword", matched_keywords(F.col("definition"), items).alias("found"))
 
 
-def piece_keywords(pieces: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    """``found`` for the entries of the texts whose pieces are given, without building a definition.
+def line_keywords(rows: DataFrame, items: list[tuple[int, str]], chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``found`` for the entries of texts given as lines: src_path, line_no, line, is_first, in any order and with copies.
 
-    A keyword holds no whitespace, so it never crosses a line or a headword:
-    each fragment is matched where it lies and only the matches are shuffled.
+    Neither a headword nor a keyword crosses a line.  So each line is reduced to
+    its headwords and the keywords found in its words before anything is
+    shuffled, and no text is.  Entries are numbered from the headwords: exactly
+    within a chunk of lines, and between chunks by their totals.
     """
-    frags = entry_fragments(pieces, ["src_path"], "line_no").where(F.col("entry_no") >= 0)
-    hits = frags.select(*ENTRY_KEYS, "headword", F.explode_outer(matched_keywords(F.col("text"), items)).alias("m"))
-    return hits.groupBy(*ENTRY_KEYS).agg(F.max("headword").alias("headword"), F.array_sort(F.collect_set("m")).alias("found"))
+    text = F.when(F.col("is_first"), strip_leading_bom(F.col("line"))).otherwise(F.col("line"))
+    found_words = F.regexp_extract_all(text, F.lit(heading_or_keyword_pattern(items)), 0)
+    words = saved_table(rows.select("src_path", "line_no", F.posexplode(found_words).alias("at", "word")), "marked-words")
+    is_head = is_headword(F.col("word"))
+    # Saved, so that the planner knows its size and sends it to the lines where it is small.
+    index = saved_table(keyword_index(words.where(~is_head), items), "keyword-index")
+    marked = words.withColumn("headword", F.when(is_head, F.col("word"))).join(index, "word", "left")
+    told = marked.select("src_path", chunk_of(F.col("line_no"), chunk_lines).alias("chunk"), "line_no", "at", "headword", F.when(F.col("headword").isNull(), F.col("found")).alias("found"))
+    told = told.where(F.col("headword").isNotNull() | F.col("found").isNotNull()).repartition("src_path", "chunk").distinct()
+
+    so_far = Window.partitionBy("src_path", "chunk").orderBy("line_no", "at").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = told.withColumn("nth", F.count("headword").over(so_far))
+    every = F.array_distinct(F.flatten(F.collect_set("found")))
+    in_chunk = numbered.groupBy("src_path", "chunk", "nth").agg(F.max("headword").alias("headword"), every.alias("found"))
+    earlier = Window.partitionBy("src_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = told.groupBy("src_path", "chunk").agg(F.count("headword").alias("n"))
+    bases = totals.select("src_path", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    entries = in_chunk.join(bases, ["src_path", "chunk"]).withColumn("entry_no", F.col("base") + F.col("nth") - 1).where(F.col("entry_no") >= 0)
+    # Only an entry that runs over the edge of a chunk has more than one row here.
+    return entries.groupBy(*ENTRY_KEYS).agg(F.max("headword").alias("headword"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
 
 
 def entry_markers(found: DataFrame) -> DataFrame:

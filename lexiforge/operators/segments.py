@@ -5,13 +5,16 @@ of 2 to 20 capitals A-Z bounded by heading whitespace (space, TAB, LF, VT, FF,
 CR) or the text edge; its entry is the text up to the next headword, trimmed
 of heading whitespace.  Text before the first headword is front matter.
 
-The text arrives as *pieces* (lines, or blocks of lines) that each end in LF
-and carry ``heads_before``, the number of headwords in all earlier pieces of
-the same text.  Splitting a piece at its headwords gives fragments: fragment 0
-continues the entry open before the piece and fragment ``i`` starts entry
-``heads_before + i - 1``.  Grouping fragments by entry and joining them in
-order rebuilds every entry without ever holding a whole text in one row, and
-gives the same entries whatever the piece size.
+The text arrives in *parts* (chunks or blocks of lines) that each end in LF.
+Entries are cut inside each part.  Only the text before a part's first headword
+is moved: it goes to the part where its entry began (``with_tails``).  So no
+whole volume is ever held in one row, and the entries are the same whatever the
+size of the parts.
+
+``entries_from_pieces`` does the same for single lines that carry
+``heads_before``, the number of headwords in all earlier lines of the text:
+fragment 0 of a line continues the entry open before it, fragment ``i`` starts
+entry ``heads_before + i - 1``, and fragments are joined by entry.
 
 Raw segmentation (``segment_raw``) reproduces the original mapper on one
 record: cut at the start and end of every heading (one whitespace character,
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import headwords, split_at_headwords, trim_heading_whitespace
 from ..session import saved_table
-from .volumes import CHUNK_LINES, ordered_concat, volume_chunks, volume_pieces, with_positions
+from .volumes import CHUNK_LINES, ordered_concat, volume_chunks
 
 _WS = r"[ \t\n\x0B\f\r]"
 # Zero-width cut points before and after every heading.
@@ -82,9 +85,55 @@ def front_matter(pieces: DataFrame, keys: list[str] | None = None, order: str =
     return grouped.select(*keys, trim_heading_whitespace(F.col("t")).alias("front_matter"))
 
 
+def with_tails(cut: DataFrame) -> DataFrame:
+    """Adds ``starts_before`` and ``tail`` to texts that are cut in parts, so that nothing ends at the edge of a part.
+
+    ``cut`` has src_path, chunk (the part's place in its text), n_starts (how
+    many entries begin in the part) and lead (its text before the first of
+    them).  It is read several times, so it should be a saved table.
+    ``starts_before`` counts the entries that begin in earlier parts.  ``tail``
+    is the text that continues the last entry begun in this part: the leads of
+    the parts up to and including the next in which one begins, or null.  The
+    running totals hold numbers only, not text.
+    """
+    keys = ["src_path", "chunk"]
+    earlier = Window.partitionBy("src_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    marks = cut.select(*keys, "n_starts").select(
+        *keys,
+        F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)).alias("starts_before"),
+        F.last(F.when(F.col("n_starts") > 0, F.col("chunk")), ignorenulls=True).over(earlier).alias("owner"),
+    )
+    leads = cut.select(*keys, "lead").where(F.col("lead") != "").join(marks.where(F.col("owner").isNotNull()), keys)
+    tails = leads.groupBy("src_path", F.col("owner").alias("part_of")).agg(ordered_concat(F.col("chunk"), F.col("lead")).alias("tail"))
+    return cut.join(marks.drop("owner"), keys).join(tails.withColumnRenamed("part_of", "chunk"), keys, "left")
+
+
+def entries_from_parts(parts: DataFrame) -> DataFrame:
+    """Entries of texts given in parts (src_path, chunk, part): src_path, entry_no, headword, definition."""
+    texts = split_at_headwords(F.col("part"))
+    cut = parts.select("src_path", "chunk", headwords(F.col("part")).alias("headword"), texts.alias("texts"))
+    cut = cut.select(
+        "src_path",
+        "chunk",
+        F.size("headword").cast("long").alias("n_starts"),
+        F.element_at("texts", 1).alias("lead"),
+        "headword",
+        F.slice("texts", F.lit(2), F.size("headword")).alias("definition"),
+    )
+    whole = with_tails(saved_table(cut, "cut-parts"))
+    rows = whole.select("src_path", "starts_before", "n_starts", "tail", F.posexplode(F.arrays_zip("headword", "definition")).alias("i", "e"))
+    tail = F.when(F.col("i") == F.col("n_starts") - 1, F.coalesce("tail", F.lit(""))).otherwise("")
+    return rows.select(
+        "src_path",
+        (F.col("starts_before") + F.col("i")).alias("entry_no"),
+        "e.headword",
+        trim_heading_whitespace(F.concat("e.definition", tail)).alias("definition"),
+    )
+
+
 def segment_entries(volume_lines: DataFrame, deliveries: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Entries of every current volume text: src_path, entry_no, headword, definition."""
-    return entries_from_pieces(volume_pieces(volume_lines, deliveries, chunk_lines))
+    return entries_from_parts(volume_chunks(volume_lines, deliveries, chunk_lines))
 
 
 def segment_text(df: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -98,20 +147,13 @@ def segment_text(df: DataFrame, keys: list[str], text: str = "text") -> DataFram
     )
 
 
-def segment_blocks(blocks: DataFrame, blocks_per_chunk: int = 1024) -> DataFrame:
+def segment_blocks(blocks: DataFrame) -> DataFrame:
     """Entries of volumes delivered as line blocks (src_path, block_no, text).
 
     Block edges are no boundary: an entry that runs across blocks comes out
     whole, and the result equals ``segment_entries`` for every block size.
     """
-    pieces = blocks.select(
-        "src_path",
-        F.floor(F.col("block_no") / blocks_per_chunk).cast("long").alias("chunk"),
-        "block_no",
-        F.col("text").alias("piece"),
-    ).withColumn("n_heads", F.size(headwords(F.col("piece"))).cast("long"))
-    positioned = with_positions(pieces.repartition("src_path", "chunk"), {"heads": "n_heads"}, order="block_no")
-    return entries_from_pieces(positioned, ["src_path"], "block_no")
+    return entries_from_parts(blocks.select("src_path", F.col("block_no").alias("chunk"), F.col("text").alias("part")))
 
 
 # A sense begins a line with ``Defn:`` or with a number and a full stop that end a word.

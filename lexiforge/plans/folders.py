@@ -1,9 +1,9 @@
 """The prefix, definition and lexicon jobs on a folder of plain text files.
 
 ``in_dir`` is any folder that Spark can read; every file below it counts, with
-LF, CR LF or CR line ends and with or without a leading U+FEFF.  Each job
-writes TAB-separated text to ``out_dir``, a new folder, and returns its rows.
-A file is cut within its own row, so no text is shuffled; only results are.
+LF, CR LF or CR line ends and with or without a leading U+FEFF.  A large file is
+read by many tasks.  Each job writes TAB-separated text to ``out_dir``, a new
+folder, and returns its rows.
 """
 
 from __future__ import annotations
@@ -11,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_line_ends, strip_leading_bom
-from ..operators import files, lexicon, prefixes, segments
+from ..operators import lexicon, prefixes, segments
 from ..operators.keywords import keywords_of
+from ..operators.volumes import ordered_concat
 from ..session import fresh_dir, saved_table
-from ..sources.text import read_text_folder
+from ..sources.text import read_folder_lines
 from .jobs import write_kv_text
 
 
-def folder_texts(spark: SparkSession, in_dir: str) -> DataFrame:
-    """src_path, file_name and text of every file."""
-    found = read_text_folder(spark, in_dir)
-    return found.select("src_path", "file_name", normalize_line_ends(strip_leading_bom(F.col("body"))).alias("text"))
-
-
 def folder_prefix_job(spark: SparkSession, in_dir: str, out_dir: str | None = None, stem: str = ".") -> DataFrame:
     """Counts every string before the stem (prefix, n) and writes ``prefix TAB n`` sorted by prefix bytes."""
-    counts = saved_table(prefixes.count_prefixes(folder_texts(spark, in_dir), "text", stem), "folder_prefixes")
+    counts = saved_table(prefixes.count_prefixes(spark.read.option("recursiveFileLookup", True).text(in_dir), "value", stem), "folder_prefixes")
     write_kv_text(counts, out_dir or fresh_dir(spark, "folder_prefix_job"), F.col("prefix"), F.col("n"), [F.col("prefix")])
     return counts
 
@@ -37,7 +31,9 @@ def folder_definition_job(spark: SparkSession, in_dir: str, out_dir: str | None
 
     Columns: file_name, block_no, pair_no, raw_key, raw_value.
     """
-    blocks = files.file_blocks(read_text_folder(spark, in_dir), ["file_name"], n)
+    place = [F.col("src_path"), F.col("file_name"), F.floor(F.col("line_no") / n).alias("block_no")]
+    text = ordered_concat(F.col("line_no"), F.concat("line", F.lit("\n"))).alias("text")
+    blocks = read_folder_lines(spark, in_dir).groupBy(*place).agg(text)
     pairs = saved_table(segments.segment_raw(blocks, ["file_name", "block_no"]), "folder_pairs")
     order = [F.col("raw_key"), F.col("raw_value")]
     write_kv_text(pairs, out_dir or fresh_dir(spark, "folder_definition_job"), *order, order)
@@ -53,7 +49,8 @@ def read_keyword_file(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 def folder_lexicon_job(spark: SparkSession, in_dir: str, keyword_path: str, out_dir: str | None = None) -> DataFrame:
     """Pairs each headword with the keywords in its definitions and writes ``headword TAB keyword`` lines."""
     items = read_keyword_file(spark, keyword_path)
-    entries = segments.segment_text(folder_texts(spark, in_dir), ["src_path"])
-    pairs = saved_table(lexicon.lexicon_pairs(lexicon.entry_keywords(entries, items)), "folder_lexicon")
+    # The reader has taken a leading U+FEFF away already.
+    lines = read_folder_lines(spark, in_dir).withColumn("is_first", F.lit(False))
+    pairs = saved_table(lexicon.lexicon_pairs(lexicon.line_keywords(lines, items)), "folder_lexicon")
     write_kv_text(pairs, out_dir or fresh_dir(spark, "folder_lexicon_job"), F.col("headword"), F.col("keyword"))
     return pairs

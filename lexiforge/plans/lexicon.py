@@ -15,7 +15,7 @@ from ..functions.text import tokens, word_of
 from ..operators import keywords as kw
 from ..operators import lexicon as lx
 from ..operators.files import file_tokens
-from ..operators.volumes import volume_pieces
+from ..operators.volumes import landed_rows_of, saved_deliveries
 from ..sources.tables import read_table
 from .corpus import ENTRIES_CTES, KEYWORD_RUN_RE2, KEYWORDS_CTES, TOKEN_RE2, segment_entries
 
@@ -29,8 +29,13 @@ def keyword_items(spark: SparkSession, root: str, list_id: int | None = None) ->
 
 def found_keywords(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
     """The keywords that each entry of the current volumes contains: src_path, entry_no, headword, found."""
-    pieces = volume_pieces(read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries"))
-    return lx.piece_keywords(pieces, keyword_items(spark, root, list_id))
+    return volume_keywords(spark, root, keyword_items(spark, root, list_id))
+
+
+def volume_keywords(spark: SparkSession, root: str, items: list[tuple[int, str]]) -> DataFrame:
+    """``found_keywords`` for a keyword list given as (ord, keyword) items."""
+    lines = read_table(spark, root, "volume_lines")
+    return lx.line_keywords(landed_rows_of(lines, saved_deliveries(lines, read_table(spark, root, "deliveries"))), items)
 
 
 def read_keyword_list(spark: SparkSession, root: str, list_id: int | None = None) -> DataFrame:
@@ -138,15 +143,12 @@ def lexicon_by_list(spark: SparkSession, root: str) -> DataFrame:
     Lists whose file is missing are skipped and reported in the log.
     Every list is matched in the same pass over the entries.
     """
-    files = read_table(spark, root, "keyword_files")
-    rows = kw.keyword_rows(files)
-    items = [r.asDict() for r in rows.select("list_id", "name", "keyword").distinct().collect()]
+    lists = kw.keyword_rows(read_table(spark, root, "keyword_files")).select("list_id", "name", "keyword").distinct()
     for missing in missing_keyword_lists(spark, root).collect():
         log.warning("keyword list %s (%s) is skipped: its file is missing", missing["list_id"], missing["name"])
-    entries = segment_entries(spark, root)
-    arr = kw.constant_rows(items, "list_id long, name string, keyword string")
-    hits = entries.select("headword", F.explode(F.filter(arr, lambda x: F.instr(F.col("definition"), x["keyword"]) > 0)).alias("m"))
-    return hits.select("m.list_id", "m.name", "headword", "m.keyword").distinct()
+    keywords = sorted(r["keyword"] for r in lists.select("keyword").distinct().collect())
+    pairs = lx.lexicon_pairs(volume_keywords(spark, root, list(enumerate(keywords))))
+    return pairs.join(F.broadcast(lists), "keyword").select("list_id", "name", "headword", "keyword")
 
 
 def missing_keyword_lists(spark: SparkSession, root: str) -> DataFrame:

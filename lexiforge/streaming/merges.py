@@ -81,8 +81,8 @@ def lines_of(lines: DataFrame, current: DataFrame) -> DataFrame:
 
 def pairs_of(lines: DataFrame, current: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     """src_path, headword, keyword: the lexicon pairs that each of the given volumes supports."""
-    rows = volumes.line_rows_of(lines, current.select("src_path", "delivery_id", "first_line_no"))
-    found = lx.piece_keywords(volumes.make_pieces(rows, "src_path", []), items)
+    rows = volumes.landed_rows_of(lines, current.select("src_path", "delivery_id", "first_line_no"))
+    found = lx.line_keywords(rows, items)
     return lx.tag_keywords(found).select("src_path", "headword", "keyword").distinct()
 
 

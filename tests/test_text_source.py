@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from lexiforge.operators import files
-from lexiforge.sources.text import read_text_folder
+from lexiforge.sources.text import read_folder_lines, read_text_folder
 
 # Made-up file bodies for the test.
 BODIES = {
@@ -39,3 +41,20 @@ def test_folder_lines_round_trip(spark):
     for r in files.file_lines(tf).orderBy("src_path", "line_no").collect():
         got.setdefault(os.path.basename(r.src_path), []).append(r.line)
     assert {k: got.get(k, []) for k in BODIES} == EXPECTED
+
+
+@pytest.mark.parametrize("split_bytes", [45, 200, 1 << 20])
+def test_lines_of_split_files_are_numbered_from_the_file_start(spark, tmp_path, split_bytes):
+    # Made-up lines with every kind of line end, so that splits also fall between CR and LF.
+    ends = ["\n", "\r\n", "\r", "\n\n"]
+    bodies = {f"f{i}.txt": "﻿" * (i % 2) + "".join(f"{'é' * (k % 5)} line {k}{ends[(k * i) % 4]}" for k in range(40)) + "last" for i in range(4)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        lines = read_folder_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.file_name, r.line_no, r.line) for r in lines.collect()}
+    want = {name: body.lstrip("﻿").replace("\r\n", "\n").replace("\r", "\n").split("\n") for name, body in bodies.items()}
+    assert got == {(name, i, line) for name, ls in want.items() for i, line in enumerate(ls)}

@@ -141,12 +141,13 @@ def stream_late_lines(
 
 def _merge_stream(
     spark: SparkSession, root: str, out: str, source: str | None, files_per_batch: int | None,
-    contents: Callable[[DataFrame], DataFrame] | None = None,
+    contents: Callable[[DataFrame], DataFrame] | None = None, table: str | None = None,
 ) -> None:
-    """Land every batch and bring the volumes up to date, and once more for deliveries registered since."""
+    """Land every batch and bring the volumes of ``table`` up to date, and once more for deliveries registered since."""
 
     def update() -> None:
-        merges.upsert_volumes(spark, out, merges.landed_volumes(spark, out, read_table(spark, root, "deliveries")), contents)
+        newest = merges.landed_volumes(spark, out, read_table(spark, root, "deliveries"))
+        merges.upsert_volumes(spark, table or out, newest, contents)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         merges.land(spark, out, batch, batch_id)
@@ -176,8 +177,9 @@ def stream_lexicon(
     out = out_dir or fresh_dir(spark, "stream_lexicon")
     items = keyword_items(spark, root, list_id)
     pairs = lambda changed: merges.pairs_of(merges.landed_lines(spark, out, changed), changed, items)
-    _merge_stream(spark, root, out, source, files_per_batch, pairs)
-    return merges.lexicon_of(merges.volume_contents(spark, out, merges.PAIRS_SCHEMA))
+    table = merges.lexicon_folder(out, items)
+    _merge_stream(spark, root, out, source, files_per_batch, pairs, table)
+    return merges.lexicon_of(merges.volume_contents(spark, table, merges.PAIRS_SCHEMA))
 
 
 def current_volume_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -195,8 +197,9 @@ def lexicon_incremental_upsert(spark: SparkSession, root: str, out_dir: str | No
     lines, deliveries = read_table(spark, root, "volume_lines"), read_table(spark, root, "deliveries")
     items = keyword_items(spark, root, list_id)
     newest = volumes.newest_deliveries(volumes.delivery_stats(lines), deliveries)
-    merges.upsert_volumes(spark, out, newest, lambda changed: merges.pairs_of(lines, changed, items))
-    return merges.lexicon_of(merges.volume_contents(spark, out, merges.PAIRS_SCHEMA))
+    table = merges.lexicon_folder(out, items)
+    merges.upsert_volumes(spark, table, newest, lambda changed: merges.pairs_of(lines, changed, items))
+    return merges.lexicon_of(merges.volume_contents(spark, table, merges.PAIRS_SCHEMA))
 
 
 # Reference SQL (DuckDB dialect): the final tables once the whole input has streamed in.

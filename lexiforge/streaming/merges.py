@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,12 @@ def pairs_of(lines: DataFrame, current: DataFrame, items: list[tuple[int, str]])
     return lx.tag_keywords(found).select("src_path", "headword", "keyword").distinct()
 
 
+def lexicon_folder(folder: str, items: list[tuple[int, str]]) -> str:
+    """Where the pairs of one keyword list are kept.  Another list, or a changed one, starts anew from all volumes."""
+    keywords = "\n".join(sorted({keyword for _, keyword in items}))
+    return f"{folder}/lexicon-{sha256(keywords.encode()).hexdigest()[:16]}"
+
+
 def lexicon_of(pairs: DataFrame) -> DataFrame:
     """headword, keyword, n_volumes from the pairs of the current volumes."""
     return pairs.groupBy("headword", "keyword").agg(F.count(F.lit(1)).alias("n_volumes"))

@@ -3,6 +3,7 @@ split into batches and whether or not the job is stopped and started again part
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -108,3 +109,21 @@ def test_a_merge_that_stopped_before_its_last_write_is_done_again(spark, root, d
     with pytest.raises(InterruptedError):
         merges.upsert_volumes(spark, out, newest, stops)
     assert_same_rows(streams.current_volume_merge(spark, root, out_dir=out), duck, corpus.CURRENT_VOLUME_MERGE_SQL)
+
+
+@pytest.mark.parametrize("job", [streams.lexicon_incremental_upsert, streams.stream_lexicon])
+def test_another_keyword_list_on_the_same_folder(spark, tmp_path, job):
+    """The lexicon after a change of list is that of a fresh run, and the first list's is still there."""
+    # Invented rows.
+    at = datetime.datetime(2024, 1, 1)
+    tables = {
+        "volume_lines": ([("a.txt", i, line, 1, at) for i, line in enumerate(["CAT n. x", "DOG v. y"])], merges.LINES_SCHEMA),
+        "deliveries": ([(1, "a.txt", None, None, at)], "delivery_id long, src_path string, edition string, lang string, loaded_at timestamp"),
+        "keyword_files": ([(1, "one", "n."), (2, "two", "v. x")], "list_id long, name string, body string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = {1: {("CAT", "n.")}, 2: {("CAT", "x"), ("DOG", "v.")}}
+    for list_id in (1, 2, 1):
+        got = job(spark, str(tmp_path), out_dir=str(tmp_path / "out"), list_id=list_id).collect()
+        assert {(r.headword, r.keyword) for r in got} == want[list_id]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiforge.llm import byte_bpe, decontamination, language, line_dedup, simhash
+from lexiforge.llm.batches import free_name
 from lexiforge.llm.jobs import BYTE_RANKS, tokenizer_file
 from lexiforge.session import saved_table
 from lexiforge.sources.tables import read_table
@@ -23,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops lines that three or more documents hold from all but the last of them.  Documents left empty go."""
-    kept = line_dedup.with_unique_lines(docs, "kept").where((F.col("kept.n_dropped") == 0) | (F.trim("kept.text") != ""))
-    changed = {"text": F.col("kept.text"), "n_chars": F.char_length("kept.text").cast("long")}
+    name = free_name(docs, "kept")
+    kept = line_dedup.with_unique_lines(docs, name).where((F.col(f"{name}.n_dropped") == 0) | F.col(f"{name}.text").rlike(r"\S"))
+    changed = {"text": F.col(f"{name}.text"), "n_chars": F.char_length(f"{name}.text").cast("long")}
     return kept.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
 
 

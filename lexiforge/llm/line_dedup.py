@@ -50,18 +50,33 @@ def probes(keys: list[bytes], bits: int) -> np.ndarray:
     return (halves[:, :1] + np.arange(PROBES, dtype=np.uint64) * (halves[:, 1:] | np.uint64(1))) & np.uint64(bits - 1)
 
 
+def bit_masks(places: np.ndarray) -> np.ndarray:
+    return np.uint8(128) >> (places & np.uint64(7)).astype(np.uint8)
+
+
+def are_set(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (packed[places >> np.uint64(3)] & bit_masks(places)) != 0
+
+
+def set_bits(packed: np.ndarray, places: np.ndarray) -> None:
+    """Sets the bits at ``places``, which are sorted, eight to a byte."""
+    if len(places):
+        byte = places >> np.uint64(3)
+        first = np.flatnonzero(np.concatenate([[True], byte[1:] != byte[:-1]]))
+        packed[byte[first]] |= np.bitwise_or.reduceat(bit_masks(places), first)
+
+
 def repeat_filter(docs: DataFrame, bits: int, min_length: int = MIN_LENGTH, text: str = "text") -> np.ndarray:
     """The merged filter of bits set twice or more, packed into bytes: at most ``MOST_BITS`` bits."""
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(max(bits // 8, 1), np.uint8), np.zeros(max(bits // 8, 1), np.uint8)
         for batch in batches:
             for piece in pieces(batch.column(0)):
                 keys = [d for t in as_bytes(piece) for d in digests(t, min_length)]
                 place, n = np.unique(probes(keys, bits), return_counts=True)
-                twice[place[(n > 1) | once[place]]] = True
-                once[place] = True
-        once, twice = np.packbits(once), np.packbits(twice)
+                set_bits(twice, place[(n > 1) | are_set(once, place)])
+                set_bits(once, place)
         for k in range(0, len(once), SEGMENT):
             if once[k : k + SEGMENT].any():
                 yield filter_row(k // SEGMENT, once[k : k + SEGMENT], twice[k : k + SEGMENT])
@@ -113,9 +128,8 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents:
             for t in as_bytes(piece):
                 keys = list(digests(t, min_length))
                 if keys:
-                    place = probes(keys, bits)
-                    seen = (shared.value[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1
-                    keys = [k for k, s in zip(keys, seen.all(1).tolist()) if s]
+                    seen = are_set(shared.value, probes(keys, bits)).all(1)
+                    keys = [k for k, s in zip(keys, seen.tolist()) if s]
                 out.append(keys)
         return pa.array(out, pa.list_(pa.binary()))
 

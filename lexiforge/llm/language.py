@@ -12,8 +12,8 @@ They only weigh the known languages against each other.  So a text must also fit
 them as such: its trigrams must be about as likely as those of labelled texts
 that the model has not seen.
 
-The text model may be fitted on a bounded sample of labelled rows; the priors
-count every row.
+The text model is fitted on a bounded number of different texts of each
+language; the priors count every row.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +35,22 @@ from ..session import saved_table
 from .batches import as_bytes, free_name, pieces
 
 TRIGRAMS = 1 << 16
-TRAINING_ROWS = 20_000
+TEXTS_PER_LANGUAGE = 5_000
 TRAINING_TASKS = 8
+DRAWS = 1 << 40
+# The share of each language's trigrams that is expected to be as in all languages together.
+SHARED = 0.1
 # Neighbouring trigrams overlap, so each counts for less than an independent observation.
 TEXT_WEIGHT = 0.3
 DECLARED_TRUST = 0.9
 PRIOR_WEIGHT = 10.0
 MIN_CONFIDENCE = 0.5
-# A text fits if it is at most so many standard deviations less likely than held-out texts of its language.
+# A text fits if it is at most so many standard deviations less likely than unseen texts of its language.
 MAX_MISFIT = 8.0
-# With fewer held-out texts a language has no bound.
-MIN_HELD_OUT = 20
+# What is usual in all languages counts in each as much as so many texts of its own.
+FEW_TEXTS = 2.0
+# The standard deviation of fits where there are too few texts to tell.
+USUAL_SPREAD = 0.2
 # Texts of fewer trigrams vary more, and their misfit counts for less.
 SHORT_TEXT = 200
 MARKUP = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
@@ -62,20 +69,27 @@ def trigrams(text: bytes) -> np.ndarray:
 LETTERS = np.array([b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32 for b in range(256)], np.uint8)
 
 
+def likelihoods(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How likely each language (column) makes each trigram (row), given its uses and those of all trigrams.
+
+    A fixed share goes to what all languages together use, so trigrams that no
+    language has used speak for none, however few texts a language has.
+    """
+    together = (counts.sum(1, keepdims=True) + 0.5) / (totals.sum() + 0.5 * TRIGRAMS)
+    return (1 - SHARED) * counts / np.maximum(totals, 1) + SHARED * together
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     log_likelihood: np.ndarray  # trigram x language
-    usual_fit: np.ndarray | None = None  # for each language the mean fit of held-out texts
+    usual_fit: np.ndarray | None = None  # for each language the mean fit of texts that the model has not seen
     max_misfit: np.ndarray | None = None
 
     def __post_init__(self) -> None:
         # Texts may mix languages, so each trigram counts by the language that it fits best.
         self.best = self.log_likelihood.max(1, initial=-np.inf)
 
-    def fit(self, grams: np.ndarray) -> float:
-        return float(self.best[grams].mean(dtype=np.float64))
-
     def scores(self, text: bytes) -> list[float] | None:
         """Log-likelihood for each language, or None for a text without letters or in none of the languages."""
         grams = trigrams(text)
@@ -84,73 +98,99 @@ class LanguageModel:
         scores = self.log_likelihood[grams].sum(0, dtype=np.float64)
         if self.usual_fit is not None:
             likely = scores.argmax()
-            if misfit(self.usual_fit[likely] - self.fit(grams), len(grams)) > self.max_misfit[likely]:
+            lacking = self.usual_fit[likely] - self.best[grams].mean(dtype=np.float64)
+            if lacking * certainty(len(grams)) ** 0.5 > self.max_misfit[likely]:
                 return None
         return (TEXT_WEIGHT * scores).tolist()
 
 
-def misfit(lacking: float, n: int) -> float:
-    return lacking * (n / (n + SHORT_TEXT)) ** 0.5
-
+def certainty(n: int) -> float:
+    return n / (n + SHORT_TEXT)
 
-def model_of(counts: dict[str, np.ndarray]) -> LanguageModel:
-    languages = sorted(counts)
-    smoothed = np.array([counts[x] for x in languages], np.float64).reshape(len(languages), TRIGRAMS) + 0.5
-    return LanguageModel(languages, np.log(smoothed / smoothed.sum(1, keepdims=True)).T.astype(np.float32))
 
+def unseen_fit(counts: np.ndarray, totals: np.ndarray, grams: np.ndarray, language: int) -> float:
+    """The mean log-likelihood of a text's trigrams after the text itself is taken out of the counts."""
+    kinds, n = np.unique(grams, return_counts=True)
+    others, rest = counts[kinds], totals.copy()
+    others[:, language] -= n
+    rest[language] -= len(grams)
+    return float(np.log(likelihoods(others, rest).max(1)) @ n / len(grams))
 
-def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model of the languages of at most about ``max_rows`` labelled rows, chosen by a hash of their text.
 
-    How well texts fit is learned by halves: each half of the texts is measured
-    with a model of the other.
-    """
+def training_texts(labelled: DataFrame, text: str, language: str, max_texts: int) -> DataFrame:
+    """(language, text): the different texts of each language, or about ``max_texts`` of them, chosen by a hash."""
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).alias("language"), F.col(text).alias("text"))
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000 * max_rows // total))
-
-    rows = saved_table(rows.withColumn("half", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).cast("int")), "language-training").coalesce(TRAINING_TASKS)
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("digest").alias("n")).collect()
+    drawn = [
+        (F.col("language") == r["language"]) & (F.pmod("digest", F.lit(DRAWS)) < int(DRAWS * max_texts / r["n"]))
+        for r in sizes
+        if r["n"] > max_texts
+    ]
+    if drawn:
+        rare = [r["language"] for r in sizes if r["n"] <= max_texts]
+        rows = rows.where(reduce(or_, drawn, F.col("language").isin(rare)))
+    return rows.dropDuplicates(["language", "digest"]).select("language", "text")
+
+
+def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", max_texts: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """A model of the languages of labelled rows, from at most about ``max_texts`` different texts of each.
+
+    How well texts usually fit is measured on the same texts, each with a model
+    of all the others.  A language of few texts leans on what is usual in the
+    other languages.  A single text cannot be measured; then any text fits.
+    """
+    rows = saved_table(training_texts(labelled, text, language, max_texts), "language-training").coalesce(TRAINING_TASKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int], np.ndarray] = {}
+        counts: dict[str, list] = {}
         for batch in batches:
-            for name, text, half in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                counts.setdefault((name, half), np.zeros(TRIGRAMS, np.int64))
-                counts[name, half] += np.bincount(trigrams(text), minlength=TRIGRAMS)
-        for (name, half), n in counts.items():
-            yield pa.RecordBatch.from_pydict({"language": [name], "half": pa.array([half], pa.int32()), "counts": [n.astype("<i8").tobytes()]})
-
-    total: dict[str, np.ndarray] = {}
-    by_half: tuple[dict[str, np.ndarray], ...] = ({}, {})
-    for row in rows.mapInArrow(count, "language string, half int, counts binary").collect():
-        n = np.frombuffer(row["counts"], "<i8")
-        for counts in (total, by_half[row["half"]]):
-            counts[row["language"]] = counts.get(row["language"], 0) + n
-    model = model_of(total)
-    if not all(by_half):
-        return model
-    halves = [model_of(counts) for counts in by_half]
+            for name, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+                found = counts.setdefault(name, [0, np.zeros(TRIGRAMS, np.int64)])
+                found[0] += 1
+                found[1] += np.bincount(trigrams(text), minlength=TRIGRAMS)
+        for name, (n, uses) in counts.items():
+            yield pa.RecordBatch.from_pydict({"language": [name], "n": [n], "counts": [uses.astype("<i8").tobytes()]})
+
+    found: dict[str, np.ndarray] = {}
+    n_texts = 0
+    for row in rows.mapInArrow(count, "language string, n long, counts binary").collect():
+        found[row["language"]] = found.get(row["language"], 0) + np.frombuffer(row["counts"], "<i8")
+        n_texts += row["n"]
+    languages = sorted(found)
+    counts = np.array([found[x] for x in languages], np.int64).reshape(len(languages), TRIGRAMS).T
+    totals = counts.sum(0)
+    log_likelihood = np.log(likelihoods(counts, totals)).astype(np.float32)
+    if n_texts < 2:
+        return LanguageModel(languages, log_likelihood)
+    place = {name: k for k, name in enumerate(languages)}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(languages), 4))
         for batch in batches:
-            found = []
-            for name, text, half in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            for name, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
                 grams = trigrams(text)
                 if len(grams):
-                    found.append((name, len(grams), halves[1 - half].fit(grams)))
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.float64()))], ["language", "n", "fit"])
-
-    fits: dict[str, list[tuple[int, float]]] = {}
-    for row in rows.mapInArrow(measure, "language string, n long, fit double").collect():
-        fits.setdefault(row["language"], []).append((row["n"], row["fit"]))
-    usual, most = np.zeros(len(model.languages)), np.full(len(model.languages), np.inf)
-    for k, name in enumerate(model.languages):
-        held_out = fits.get(name, [])
-        if len(held_out) >= MIN_HELD_OUT:
-            usual[k] = np.average([fit for _, fit in held_out], weights=[n / (n + SHORT_TEXT) for n, _ in held_out])
-            most[k] = MAX_MISFIT * np.sqrt(np.mean([misfit(usual[k] - fit, n) ** 2 for n, fit in held_out]))
-    return LanguageModel(model.languages, model.log_likelihood, usual, most)
+                    fit, weight = unseen_fit(counts, totals, grams, place[name]), certainty(len(grams))
+                    sums[place[name]] += 1, weight, weight * fit, weight * fit * fit
+        yield pa.RecordBatch.from_pydict({"sums": [sums.ravel().tolist()]})
+
+    sums = sum((np.array(r["sums"]) for r in rows.mapInArrow(measure, "sums array<double>").collect()), np.zeros(4 * len(languages)))
+    return LanguageModel(languages, log_likelihood, *usual_fits(sums.reshape(-1, 4)))
+
+
+def usual_fits(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each language the usual fit and the greatest misfit, from its number of texts and sums of weights, fits and squared fits.
+
+    Every language gets FEW_TEXTS texts more that fit as those of all languages do.
+    """
+    n, weight, fit, square = sums.T
+    spread = np.maximum(square - fit**2 / np.maximum(weight, 1e-9), 0)
+    free = np.maximum(n - 1, 0)
+    common_fit = fit.sum() / max(weight.sum(), 1e-9)
+    common_spread = (spread.sum() + FEW_TEXTS * USUAL_SPREAD**2) / (free.sum() + FEW_TEXTS)
+    usual = (fit + FEW_TEXTS * common_fit) / (weight + FEW_TEXTS)
+    return usual, MAX_MISFIT * np.sqrt((spread + FEW_TEXTS * common_spread) / (free + FEW_TEXTS))
 
 
 def visible_text(page: bytes) -> bytes:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_headword, strip_leading_bom
 from ..session import saved_table
 from .keywords import heading_or_keyword_pattern, keyword_index, matched_keywords
-from .volumes import CHUNK_LINES, chunk_of
+from .volumes import CHUNK_LINES, chunk_of, delivery_stats, landed_rows_of
 
 ENTRY_KEYS = ["src_path", "entry_no"]
 # Entries per partial string when markers of one headword are concatenated.
@@ -124,3 +124,29 @@ def headword_markers(found: DataFrame) -> DataFrame:
         ).alias("markers")
     )
     return out
+
+
+def lexicon_history(volume_lines: DataFrame, deliveries: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    """When each pair of the lexicon held: headword, keyword, valid_from, valid_to (null if it still does).
+
+    A delivery counts from its registration until the next one of its file is
+    registered.  Periods in which any volume supports a pair are joined where
+    they overlap or touch.
+    """
+    landed = deliveries.select("delivery_id", "src_path", "loaded_at").join(delivery_stats(volume_lines), "delivery_id")
+    following = Window.partitionBy("src_path").orderBy("loaded_at", "delivery_id")
+    periods = landed.select("delivery_id", "first_line_no", F.col("loaded_at").alias("start"), F.lead("loaded_at").over(following).alias("stop"))
+    # Of deliveries registered at one moment only the last ever counts.
+    periods = saved_table(periods.where(F.col("stop").isNull() | (F.col("stop") > F.col("start"))), "delivery-periods")
+    # Each delivery is a text of its own here, named by its id.
+    texts = periods.select("delivery_id", "first_line_no", F.col("delivery_id").cast("string").alias("src_path"))
+    found = tag_keywords(line_keywords(landed_rows_of(volume_lines, texts), items)).select(F.col("src_path").cast("long").alias("delivery_id"), "headword", "keyword").distinct()
+    held = found.join(periods, "delivery_id").groupBy("headword", "keyword", "start").agg(F.max(F.struct(F.col("stop").isNull().alias("open"), "stop")).alias("until"))
+
+    earlier = Window.partitionBy("headword", "keyword").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("headword", "keyword").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    before = held.withColumn("before", F.max("until").over(earlier))
+    begins = F.col("before").isNull() | (~F.col("before.open") & (F.col("before.stop") < F.col("start")))
+    numbered = before.withColumn("period", F.sum(begins.cast("long")).over(so_far))
+    joined = numbered.groupBy("headword", "keyword", "period").agg(F.min("start").alias("valid_from"), F.max("until").alias("until"))
+    return joined.select("headword", "keyword", "valid_from", F.col("until.stop").alias("valid_to"))

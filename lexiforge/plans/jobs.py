@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ..operators import ordering, volumes
 from ..operators.keywords import select_list
+from ..operators.lexicon import lexicon_history
 from ..session import fresh_dir, saved_table
 from ..sources.tables import read_table
 from . import corpus
-from .lexicon import headword_markers, lexicon
+from .lexicon import headword_markers, keyword_items, lexicon
 
 
 def write_kv_text(df: DataFrame, path: str, key: Column, value: Column, order: list[Column] | None = None) -> None:
@@ -69,6 +70,13 @@ def lexicon_build_job(spark: SparkSession, root: str, out_dir: str | None = None
     return spark.read.parquet(out_dir)
 
 
+def lexicon_history_job(spark: SparkSession, root: str, out_dir: str | None = None, list_id: int | None = None) -> DataFrame:
+    """Write when each pair of the lexicon held, over all deliveries: headword, keyword, valid_from, valid_to."""
+    out_dir = out_dir or fresh_dir(spark, "lexicon_history_job")
+    lexicon_history(*corpus._vl(spark, root), keyword_items(spark, root, list_id)).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def line_shuffle_job(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Key every volume line by a repeatable random value and write ``shuffle_key TAB line`` in key order."""
     out_dir = out_dir or fresh_dir(spark, "line_shuffle_job")

@@ -5,11 +5,10 @@ and LF.  Whatever looks like such a mark inside a text gets one more backslash
 after its ``<``, which reading takes away again, so no text can end its turn or
 begin another.  Roles are percent-encoded, so they stay on their line.
 
-The examples of one conversation are prefixes of each other.  They are stored
-as what each adds to the one before, with the place of the reply in it; only
-the reply is to be learned.  The output so stays as large as the conversations,
-however many turns they have.  ``with_context`` gives each example whole, and
-``read_turns`` gives the turns back.
+Each example is written whole: its text holds every turn before the reply, and
+only the reply is to be learned.  So the examples of a conversation repeat its
+beginning, and their size grows with the square of its length.  ``read_turns``
+gives the turns back.
 """
 
 from __future__ import annotations
@@ -42,13 +41,12 @@ def unescape(text: Column) -> Column:
 
 
 def chat_examples(conversations: DataFrame) -> DataFrame:
-    """The examples of all conversations (conv_id, turn, role, text), each as what it adds to the one before.
+    """The examples of all conversations (conv_id, turn, role, text), each with all turns before its reply.
 
     Columns: conv_id; example_no, from 0 in each conversation; context_chars,
-    the length of all rows of the conversation before this one; text;
-    reply_start and reply_stop, where the reply lies in ``text`` in characters.
-    Turns after the last reply have a row without reply, as they belong to no
-    example; so may turns before a reply in conversations of thousands of turns.
+    how much of ``text`` is the example before this one; text; reply_start and
+    reply_stop, where the reply lies in ``text`` in characters.  A conversation
+    that goes on after its last reply has one more row, whole and without reply.
 
     Turns go by ``turn``, null last, and equal ones by role and text.
     Every row is a turn, repeated ones too.  A null role or text counts as
@@ -70,14 +68,16 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
         F.char_length(head).alias("head_chars"),
     ).withColumn("n_chars", F.char_length("piece").cast("long"))
     placed = with_positions(turns, {"reply": "is_reply", "chars": "n_chars"}, order="place", key="conv")
-    joined = placed.groupBy("conv", "chunk", F.col("reply_before").alias("example_no")).agg(
+    added = placed.groupBy("conv", F.col("reply_before").alias("example_no")).agg(
         F.first("conv_id").alias("conv_id"),
         F.min("chars_before").alias("context_chars"),
         ordered_concat(F.col("place"), F.col("piece")).alias("text"),
         F.max(F.when(F.col("is_reply") == 1, F.col("n_chars") - F.col("head_chars"))).alias("tail"),
     )
+    so_far = Window.partitionBy("conv").orderBy("example_no").rowsBetween(Window.unboundedPreceding, 0)
+    whole = added.withColumn("text", F.array_join(F.collect_list("text").over(so_far), ""))
     stop = F.char_length("text") - len(END)
-    return joined.select(
+    return whole.select(
         "conv_id",
         "example_no",
         "context_chars",
@@ -88,20 +88,14 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
 
 
 def with_context(examples: DataFrame) -> DataFrame:
-    """Each example whole: conv_id, example_no, text, reply_start, reply_stop.
-
-    The texts of one conversation repeat its beginning, so all of them together
-    grow with the square of its length.  Filter the conversations before.
-    """
-    so_far = Window.partitionBy("conv_id").orderBy("context_chars").rowsBetween(Window.unboundedPreceding, 0)
-    whole = examples.withColumn("text", F.array_join(F.collect_list("text").over(so_far), ""))
-    places = [(F.col("context_chars") + F.col(c)).alias(c) for c in ("reply_start", "reply_stop")]
-    return whole.where(F.col("reply_stop").isNotNull()).select("conv_id", "example_no", "text", *places)
+    """The examples to learn from, without rows that have no reply: conv_id, example_no, text, reply_start, reply_stop."""
+    return examples.where(F.col("reply_stop").isNotNull()).select("conv_id", "example_no", "text", "reply_start", "reply_stop")
 
 
 def read_turns(examples: DataFrame) -> DataFrame:
-    """The turns in each row of ``chat_examples``: its columns, and turns (role, text) and the reply, all as they were given."""
-    roles, texts = (F.regexp_extract_all("text", F.lit(TURN_PATTERN), i) for i in (1, 2))
+    """Adds to each row of ``chat_examples`` the turns (role, text) that the one before lacks, and the reply, all as they were given."""
+    added = F.substring(F.col("text"), F.col("context_chars").cast("int") + 1, F.char_length("text"))
+    roles, texts = (F.regexp_extract_all(added, F.lit(TURN_PATTERN), i) for i in (1, 2))
     reply = F.substring(F.col("text"), F.col("reply_start") + 1, F.col("reply_stop") - F.col("reply_start"))
     turns = F.zip_with(roles, texts, lambda r, t: F.struct(F.url_decode(r).alias("role"), unescape(t).alias("text")))
     return examples.select("*", turns.alias("turns"), unescape(reply).alias("reply"))
@@ -140,5 +134,5 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
         if row is not None:
             yield finished()
 
-    read = read_turns(examples).select("conv_id", "context_chars", "turns", "reply", F.char_length("text").alias("n_chars"))
+    read = read_turns(examples).select("conv_id", "context_chars", "turns", "reply", (F.char_length("text") - F.col("context_chars")).alias("n_chars"))
     return read.repartition("conv_id").sortWithinPartitions("conv_id", "context_chars").mapInArrow(digest, DIGEST_SCHEMA)

@@ -79,3 +79,18 @@ def test_shingles_are_distinct_runs_of_three_words(spark):
     df = spark.createDataFrame([("a b c a b c",), ("x y",)], "t string")
     got = [r[0] for r in df.select(sim.shingles_of(sim.words_of(F.col("t")))).collect()]
     assert got == [["a b c", "b c a", "c a b"], []]
+
+
+def test_similar_sets_share_a_part(spark):
+    """Sets of all sizes with as many elements changed as the threshold allows are found, without looking at single elements."""
+    sets, want = [], set()
+    for n in [*range(1, 60), 150, 1000]:
+        elems = [f"{n}:{i}" for i in range(n)]
+        lost = int(n * 0.1 + 1e-9)
+        sets += [(f"{n}a", elems), (f"{n}b", elems[lost:])] if lost else [(f"{n}a", elems)]
+        want |= {(f"{n}a", f"{n}b")} if lost else set()
+    df = spark.createDataFrame(sets, "key string, elems array<string>").withColumn("hashes", F.transform("elems", lambda x: F.xxhash64(x)))
+    found = [(r.key_a, r.key_b) for r in sim.candidates_by_parts(df, 0.9).collect()]
+    assert len(found) == len(set(found)) and want <= set(found)
+    assert len(found) < 2 * len(want)
+    assert {(r.key_a, r.key_b) for r in sim.similar_set_pairs(df, 0.9).collect()} == want

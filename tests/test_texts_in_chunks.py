@@ -27,3 +27,9 @@ def test_volume_summary(spark, tmp_path):
     got = volumes.volume_summary(spark, made_up_tables(spark, tmp_path))
     want = [("a", 2, 5, 3, 2, "front\nmore"), ("b", 3, 1, 0, 0, "none")]
     assert rows_without_line_windows(got, "src_path", "delivery_id", "n_lines", "n_entries", "n_headwords", "front_matter") == want
+
+
+def test_entries_per_delivery(spark, tmp_path):
+    got = volumes.entries_per_delivery(spark, made_up_tables(spark, tmp_path))
+    want = [(1, "a", 3, 2, 2, False), (2, "a", 5, 3, 2, True), (3, "b", 1, 0, 0, True)]
+    assert rows_without_line_windows(got, "delivery_id", "src_path", "n_lines", "n_entries", "n_headwords", "is_current") == want

@@ -33,3 +33,9 @@ def test_entries_per_delivery(spark, tmp_path):
     got = volumes.entries_per_delivery(spark, made_up_tables(spark, tmp_path))
     want = [(1, "a", 3, 2, 2, False), (2, "a", 5, 3, 2, True), (3, "b", 1, 0, 0, True)]
     assert rows_without_line_windows(got, "delivery_id", "src_path", "n_lines", "n_entries", "n_headwords", "is_current") == want
+
+
+def test_redelivery_lexicon_diff(spark, tmp_path):
+    got = volumes.redelivery_lexicon_diff(spark, made_up_tables(spark, tmp_path))
+    want = [("a", 2, 1, "COW", "added"), ("a", 2, 1, "DOG", "removed")]
+    assert rows_without_line_windows(got, "src_path", "delivery_id", "previous_id", "headword", "change") == want

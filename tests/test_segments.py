@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexiforge.operators import lexicon, segments
+from lexiforge.operators import lexicon, segments, volumes
 
 # Text, its raw pairs as one record, and its entries.
 CASES = [
@@ -70,3 +70,20 @@ def test_no_text_is_shuffled_to_match_keywords(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"\bline#", plan)
     assert [(r.headword, [m.ord for m in r.found]) for r in found.collect()] == [("CAT", [20_000])]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 100])
+def test_blocks_run_over_the_edges_of_chunks(spark, n):
+    chunks = [("v", k, "".join(f"{line}\n" for line in LINES[a:b])) for k, (a, b) in enumerate([(0, 1), (1, 4), (4, 11), (11, 12)])]
+    df = spark.createDataFrame([*chunks, ("w", 3, "\n")], "src_path string, chunk long, part string").repartition(3)
+    want = [("v", k // n, "".join(f"{line}\n" for line in LINES[k : k + n])) for k in range(0, len(LINES), n)]
+    got = volumes.block_texts(df, n).select("src_path", "block_no", "text").collect()
+    assert sorted(map(tuple, got)) == [*want, ("w", 0, "\n")]
+
+
+@pytest.mark.parametrize("cut", [lambda df: segments.segment_raw(df, ["src_path"], "part"), segments.raw_fragments], ids=["record", "chunks"])
+def test_a_text_is_cut_once_and_not_carried_along_with_its_pieces(spark, tmp_path, cut):
+    spark.createDataFrame([("v", 0, "x CAT n.\n")], "src_path string, chunk long, part string").write.parquet(f"{tmp_path}/parts")
+    plan = cut(spark.read.parquet(f"{tmp_path}/parts"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert not re.search(r"\b(part|around|p)#", plan.split("Generate")[0])

@@ -39,3 +39,15 @@ def test_redelivery_lexicon_diff(spark, tmp_path):
     got = volumes.redelivery_lexicon_diff(spark, made_up_tables(spark, tmp_path))
     want = [("a", 2, 1, "COW", "added"), ("a", 2, 1, "DOG", "removed")]
     assert rows_without_line_windows(got, "src_path", "delivery_id", "previous_id", "headword", "change") == want
+
+
+def test_block_edge_loss(spark, tmp_path):
+    """Made-up volumes whose third entry runs over the edge of a block; one comes as a single line with CR line ends."""
+    day = datetime(2026, 1, 1)
+    text = ["front", "CAT one", "COW two", *["more"] * 96, "DOG three", "four", "EEL five", "EEL five"]
+    lines = [("a", n, line, 1, day) for n, line in enumerate(text)] + [("b", 0, "\r".join(text), 2, day), ("c", 0, None, 3, day)]
+    deliveries = [(i, path, "First", "EN", "LF", None, day) for i, path in ((1, "a"), (2, "b"), (3, "c"))]
+    spark.createDataFrame(deliveries, "delivery_id long, src_path string, edition string, lang string, line_ending string, declared_lines long, loaded_at timestamp").write.parquet(f"{tmp_path}/deliveries.parquet")
+    spark.createDataFrame(lines, "src_path string, line_no long, line string, delivery_id long, loaded_at timestamp").write.parquet(f"{tmp_path}/volume_lines.parquet")
+    got = volumes.block_edge_loss(spark, str(tmp_path)).select("src_path", "n_entries", "n_block_pairs", "n_whole_pairs", "n_matched", "lost")
+    assert sorted(map(tuple, got.collect())) == [("a", 5, 5, 5, 4, 1), ("b", 5, 5, 5, 4, 1), ("c", 0, 0, 0, 0, 0)]

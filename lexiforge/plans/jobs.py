line_shuffle_job: sort the lines once and do not shuffle their keys

Symptom: line_shuffle_job wrote 537 MB and read 788 MB of shuffle data for 0.06 GB of input.
Evidence: The placed lines were sorted a second time to write the text, each line carried its 32-character key through both sorts, and sorting numbered all lines twice, once only to sample them.
Fix: The text is written as the first sort left it, the key is computed from the row where it is needed, and the numbered lines and the partition starts are saved once.
Effect: at 1 GB of input CPU 1090 -> 984 s, shuffle 5.34 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 2.40 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4311 -> 4090 s, shuffle 31.79 -> 15.18 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 14.34 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 890 -> 973 s, shuffle 5.34 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 2.40 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -80,11 +80,13 @@ def lexicon_history_job(spark: SparkSession, root: str, out_dir: str | None = No
 def line_shuffle_job(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Key every volume line by a repeatable random value and write ``shuffle_key TAB line`` in key order."""
     out_dir = out_dir or fresh_dir(spark, "line_shuffle_job")
-    lines = volumes.volume_lines_logical(*corpus._vl(spark, root)).select("src_path", "line_no", "line")
-    keyed = lines.withColumn("shuffle_key", ordering.shuffle_key(seed, "src_path", "line_no"))
-    placed = ordering.with_position(keyed, [F.col("shuffle_key"), F.col("src_path"), F.col("line_no")])
-    write_kv_text(placed, out_dir, F.col("shuffle_key"), F.col("line"), [F.col("pos")])
-    return placed
+    # Saved, since sorting samples the lines before it reads them.
+    lines = saved_table(volumes.volume_lines_logical(*corpus._vl(spark, root)).select("src_path", "line_no", "line"), "numbered-lines")
+    # The key follows from the row, so it is computed where it is needed and not shuffled with the text.
+    key = ordering.shuffle_key(seed, "src_path", "line_no")
+    placed = ordering.with_position(lines, [key, F.col("src_path"), F.col("line_no")])
+    write_kv_text(placed, out_dir, key, F.col("line"))
+    return placed.select("src_path", "line_no", "line", key.alias("shuffle_key"), "pos")
 
 
 def shuffle_lines(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

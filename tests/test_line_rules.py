@@ -1,6 +1,7 @@
 """Capping and shuffling of lines, held against plain Python on small made-up tables."""
 
 import datetime
+import re
 
 import pytest
 
@@ -57,3 +58,26 @@ def test_shuffled_volume_lines_are_written_in_order(spark, small, tmp_path):
     written = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "out").glob("part-*")))
     assert written == "".join(f"{r.shuffle_key}\t{r.line}\n" for r in placed)
     assert [r.shuffle_key for r in placed] == sorted(r.shuffle_key for r in placed)
+
+
+def test_shuffled_volume_lines_are_sorted_once(spark, small, tmp_path, monkeypatch):
+    """The text is written as the sort left it, over all partitions, and the keys are not moved with the lines."""
+    orders, write = [], jobs.write_kv_text
+
+    def noted(df, path, key, value, order=None):
+        orders.append(order)
+        write(df, path, key, value, order)
+
+    monkeypatch.setattr(jobs, "write_kv_text", noted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = jobs.line_shuffle_job(spark, small, str(tmp_path / "out"))
+        rows = placed.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert len(parts) > 1 and orders == [None]
+    assert [r.pos for r in rows] == list(range(len(LINES)))
+    assert "".join(p.read_text(encoding="utf-8") for p in parts) == "".join(f"{r.shuffle_key}\t{r.line}\n" for r in rows)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"(?<!Broadcast)Exchange |ExistingRDD\[.*shuffle_key", plan)

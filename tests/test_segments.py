@@ -87,3 +87,16 @@ def test_a_text_is_cut_once_and_not_carried_along_with_its_pieces(spark, tmp_pat
     plan = cut(spark.read.parquet(f"{tmp_path}/parts"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
     assert not re.search(r"\b(part|around|p)#", plan.split("Generate")[0])
+
+
+def test_pieces_of_chunks_are_not_sorted_or_shuffled(spark, tmp_path):
+    """Made-up chunks: a heading over two edges, one edge inside a piece, and chunks that hold an LF only."""
+    parts = [" x CAT\n", "\n", "DOG\n", "\n", "v. go AND COW\n", "BB y\n"]
+    spark.createDataFrame([("v", k, part) for k, part in enumerate(parts)], "src_path string, chunk long, part string").write.parquet(f"{tmp_path}/parts")
+    got = segments.raw_fragments(spark.read.parquet(f"{tmp_path}/parts"))
+    assert not re.search(r"Window|Sort|Repartition", got._jdf.queryExecution().optimizedPlan().toString())
+    rows = got.orderBy("chunk", "at").select("chunk", "opened", "text").collect()
+    assert [tuple(r) for r in rows] == [
+        (0, 1, " x"), (0, 2, " CAT\n"), (1, 1, "\n"), (2, 0, "DOG\n"), (3, 1, "\n"),
+        (4, 0, "v. go"), (4, 1, " AND"), (4, 2, " "), (4, 3, "COW"), (4, 4, "\n"), (5, 1, "BB "), (5, 2, "y\n"),
+    ]

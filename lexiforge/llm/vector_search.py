@@ -187,9 +187,12 @@ def search_shard(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
     return pd.DataFrame(out, columns=["query", "vec_id", "score"])
 
 
-def length_class(vector: Column) -> Column:
-    """The power of two next to a vector's length, so that rounding does not part vectors of length 1."""
-    largest = F.array_max(F.transform(vector, F.abs))
+def length_class(vector: Column, largest: Column) -> Column:
+    """The power of two next to a vector's length, so that rounding does not part vectors of length 1.
+
+    ``largest`` is the vector's largest absolute value, as a column of its own:
+    an expression would be computed again for every element.
+    """
     squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
     return F.round(F.log2(largest) + F.log2(squares) / 2).cast("long")
 
@@ -207,8 +210,10 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id: str = "v
     first = Window.partitionBy("vector").orderBy("vec_id")
     nodes = valid.select("vec_id", "vector").withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = nodes.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
-    nodes = saved_table(nodes.select(F.col("ids")[0].alias("query"), "vector", "ids", F.size("vector").alias("dimension")), "distinct-vectors")
-    classed = nodes.withColumn("length_class", length_class(F.col("vector")))
+    nodes = nodes.withColumn("largest", F.array_max(F.transform("vector", F.abs)))
+    nodes = nodes.select(F.col("ids")[0].alias("query"), "vector", "ids", F.size("vector").alias("dimension"), length_class(F.col("vector"), F.col("largest")).alias("length_class"))
+    classed = saved_table(nodes, "distinct-vectors")
+    nodes = classed.drop("length_class")
     # A double has some two thousand powers of two, so this table is always small.
     sizes = classed.groupBy("dimension", "length_class").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).alias("n_shards"))
     dealt = classed.join(F.broadcast(sizes), ["dimension", "length_class"])
